@@ -187,10 +187,10 @@ def usage_report(
     checked_path = run_folder(spark, "usage-report-checked-lines")
     checked.write.partitionBy("rejected").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
-    checked.where(F.col("rejected")).select(
+    checked.where(F.col("rejected").cast("boolean")).select(
         "source_file", "line_no", "line", "reason"
     ).write.mode("errorifexists").parquet(quarantine)
-    trips = checked.where(~F.col("rejected"))
+    trips = checked.where(~F.col("rejected").cast("boolean"))
     report = report_from_trips(trips, stations, season, min_stations)
     return write_table(report, output)
 

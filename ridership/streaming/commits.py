@@ -1,0 +1,106 @@
+"""Exactly-once tables written from ``foreachBatch``.
+
+Structured Streaming replays a micro-batch after a failure, so a plain
+append from ``foreachBatch`` could write the same rows twice. Here every
+micro-batch writes its rows tagged with the batch id and a fresh attempt id,
+and only then records ``(batch, attempt)`` in a small commit log. A replayed
+batch that is already committed is skipped; rows of an attempt that never
+committed are ignored by readers. Nothing is ever deleted or overwritten.
+
+Layout under a table folder ``T``::
+
+    T/<part>/          Parquet rows with _batch and _attempt columns
+    T/_commits/        JSON commit records, one small file per batch
+"""
+
+from __future__ import annotations
+
+import uuid
+from typing import Callable, Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+])
+
+
+def _commits_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_commits"
+
+
+def committed_batches(spark: SparkSession, table: str) -> DataFrame:
+    """``(batch, attempt)`` of every committed batch; the first committed attempt wins."""
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).json(_commits_path(table))
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+
+def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether ``batch_id`` already has a commit record."""
+    return committed_batches(spark, table).where(F.col("batch") == batch_id).limit(1).count() > 0
+
+
+def write_batch(
+    spark: SparkSession,
+    table: str,
+    batch_id: int,
+    parts: Mapping[str, tuple[DataFrame, Iterable[str]]],
+) -> bool:
+    """Write one micro-batch's outputs and commit them; skip a batch already committed.
+
+    ``parts`` maps a sub-folder name to ``(rows, partition_columns)``.
+    Returns False when the batch had been committed before.
+    """
+    if is_committed(spark, table, batch_id):
+        return False
+    attempt = uuid.uuid4().hex
+    for part, (rows, partition_by) in parts.items():
+        tagged = rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).withColumn("_attempt", F.lit(attempt))
+        writer = tagged.write.mode("append")
+        partition_by = list(partition_by)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{table.rstrip('/')}/{part}")
+    record = spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(_commits_path(table))
+    return True
+
+
+def read_committed(spark: SparkSession, table: str, part: str, schema: T.StructType | None = None) -> DataFrame:
+    """Rows of ``part`` written by committed attempts, with the batch id in ``_batch``.
+
+    The commit log is one row per micro-batch and is joined by broadcast.
+    """
+    path = f"{table.rstrip('/')}/{part}"
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("bigint"))
+    commits = committed_batches(spark, table).select(
+        F.col("batch").alias("_batch"), F.col("attempt").alias("_attempt")
+    )
+    return rows.join(F.broadcast(commits), ["_batch", "_attempt"], "left_semi").drop("_attempt")
+
+
+def batch_writer(
+    table: str,
+    build: Callable[[DataFrame, int], Mapping[str, tuple[DataFrame, Iterable[str]]]],
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``build(batch, id)`` exactly once."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if is_committed(spark, table, batch_id):
+            return
+        write_batch(spark, table, batch_id, build(batch, batch_id))
+
+    return run
