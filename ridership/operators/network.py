@@ -29,8 +29,8 @@ def flow_rank(
     trips: DataFrame,
     damping: float = DAMPING,
     max_iterations: int = 500,
-    tolerance: float = 1e-9,
-    steps_per_write: int = 5,
+    tolerance: float = 1e-8,
+    steps_per_write: int = 12,
 ) -> DataFrame:
     """Weighted PageRank of stations; ranks sum to 1.
 
@@ -62,11 +62,12 @@ def flow_rank(
     while done < max_iterations:
         start = x
         for _ in range(steps_per_write):
-            inflow = links.join(x.select(F.col("station").alias("src"), "x"), "src").groupBy(
-                F.col("dst").alias("station")
-            ).agg(F.sum(F.col("x") * F.col("p")).alias("c"))
-            x = nodes.join(inflow, "station", "left").select(
-                "station", (1.0 + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("x")
+            inflow = links.join(x.select(F.col("station").alias("src"), "x"), "src").select(
+                F.col("dst").alias("station"), (F.col("x") * F.col("p")).alias("c")
+            )
+            # Nodes without inflow keep x = 1: a union and one aggregate, no join.
+            x = nodes.select("station", F.lit(0.0).alias("c")).unionByName(inflow).groupBy("station").agg(
+                (1.0 + damping * F.sum("c")).alias("x")
             )
         x = materialize(x, "flow-rank-x")
         done += steps_per_write
