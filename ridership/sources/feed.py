@@ -49,12 +49,29 @@ def check_lines(lines: DataFrame) -> DataFrame:
     the trip columns and ``reason``.
     """
     text = _clean_text(F.col("line"))
+    # Parsed values are produced by generators: Catalyst does not push the
+    # validity filter through a generator, so each line is parsed once
+    # instead of once per reference in the rejection reason.
     parsed = lines.select(
         "source_file", "line_no", "line",
-        text.alias("_text"),
-        F.from_json(text, FEED_LINE_SCHEMA, _JSON_OPTIONS).alias("_j"),
+        F.inline(F.array(F.struct(
+            text.alias("_text"),
+            F.from_json(text, FEED_LINE_SCHEMA, _JSON_OPTIONS).alias("_j"),
+        ))),
     )
     j = F.col("_j")
+    # An explicit null rider code is allowed; a missing key is not.
+    has_code_key = F.when(j.getField("user_day_code").isNotNull(), F.lit(True)).otherwise(
+        F.coalesce(F.array_contains(F.json_object_keys(F.col("_text")), "user_day_code"), F.lit(False))
+    )
+    parsed = parsed.select(
+        "*",
+        F.inline(F.array(F.struct(
+            F.from_json(j.getField("unplug_hourTime"), DATE_OBJECT_SCHEMA).getField("$date").alias("_date_text"),
+            has_code_key.alias("_has_code_key"),
+            F.from_json(j.getField("_id"), OID_SCHEMA).getField("$oid").alias("_oid"),
+        ))),
+    )
     is_object = (
         j.isNotNull()
         & j.getField("_corrupt_record").isNull()
@@ -68,13 +85,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "idplug_station": _integer(j.getField("idplug_station"), "bigint"),
         "travel_time": _integer(j.getField("travel_time"), "bigint"),
     }
-    date_object = F.from_json(j.getField("unplug_hourTime"), DATE_OBJECT_SCHEMA)
-    date_text = date_object.getField("$date")
+    date_text = F.col("_date_text")
     trip_date = date_from_text(date_text)
-    # An explicit null rider code is allowed; a missing key is not.
-    has_code_key = F.when(j.getField("user_day_code").isNotNull(), F.lit(True)).otherwise(
-        F.coalesce(F.array_contains(F.json_object_keys(F.col("_text")), "user_day_code"), F.lit(False))
-    )
+    has_code_key = F.col("_has_code_key")
 
     reason = F.when(F.col("_text") == "", F.lit("blank line")).when(
         ~is_object, F.lit("not one JSON object")
@@ -92,7 +105,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "source_file",
         "line_no",
         "line",
-        F.from_json(j.getField("_id"), OID_SCHEMA).getField("$oid").alias("trip_oid"),
+        F.col("_oid").alias("trip_oid"),
         j.getField("user_day_code").alias("user_day_code"),
         ints["idunplug_station"].alias("start_station"),
         ints["idplug_station"].alias("end_station"),
