@@ -140,21 +140,38 @@ def feed_log_diff(log: DataFrame, feed: DataFrame) -> DataFrame:
     Compared with NULL equal to NULL: rider code, origin, destination, date
     text (first ten characters), duration, age range and user type.
     """
-    latest = latest_trip_versions(log).select(
-        "trip_oid", "user_day_code", "idunplug_station", "idplug_station",
-        date_from_text(departure_text()).alias("log_date"), "travel_time", "ageRange", "user_type",
+    landed = latest_feed_versions(feed)
+    # Only history rows of trip ids that the feed touches are ranked: the
+    # id list is semi-joined first, so the rest of the history is never
+    # shuffled.
+    ids = broadcast_if_small(landed.select("trip_oid"))
+    touched = log.join(ids, "trip_oid", "left_semi")
+    latest = latest_trip_versions(touched).select(
+        "trip_oid",
+        F.col("user_day_code").alias("l_code"),
+        F.col("idunplug_station").alias("l_start"),
+        F.col("idplug_station").alias("l_end"),
+        date_from_text(departure_text()).alias("l_date"),
+        F.col("travel_time").alias("l_seconds"),
+        F.col("ageRange").alias("l_age"),
+        F.col("user_type").alias("l_type"),
+    )
+    newest = landed.select(
+        "trip_oid",
+        F.col("user_day_code").alias("f_code"),
+        F.col("start_station").alias("f_start"),
+        F.col("end_station").alias("f_end"),
+        F.col("trip_date").alias("f_date"),
+        F.col("travel_time_s").alias("f_seconds"),
+        F.col("age_range").alias("f_age"),
+        F.col("user_type").alias("f_type"),
     )
-    landed = broadcast_if_small(latest_feed_versions(feed))
-    joined = latest.join(landed, "trip_oid")
-    pairs = [
-        ("user_day_code", "user_day_code"), ("idunplug_station", "start_station"),
-        ("idplug_station", "end_station"), ("log_date", "trip_date"), ("travel_time", "travel_time_s"),
-        ("ageRange", "age_range"), ("user_type", "user_type"),
-    ]
-    changed = sum((~latest[a].eqNullSafe(landed[b])).cast("int") for a, b in pairs)
+    joined = latest.join(newest, "trip_oid")
+    fields = ("code", "start", "end", "date", "seconds", "age", "type")
+    changed = sum((~F.col(f"l_{f}").eqNullSafe(F.col(f"f_{f}"))).cast("int") for f in fields)
     return joined.select(
         "trip_oid",
         changed.cast("int").alias("changed_fields"),
-        F.col("travel_time").alias("log_seconds"),
-        F.col("travel_time_s").alias("feed_seconds"),
+        F.col("l_seconds").alias("log_seconds"),
+        F.col("f_seconds").alias("feed_seconds"),
     )

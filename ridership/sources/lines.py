@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridership.session import materialize
+from ridership.session import broadcast_if_small, materialize
+
+# Largest number of file splits whose offsets are broadcast to the line readers.
+MAX_BROADCAST_SPLITS = 2_000_000
 
 LINES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -89,9 +92,10 @@ def number_lines(split_lines: DataFrame, name: str = "line-blocks") -> DataFrame
         "source_file", "block_start", "first_row",
         F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("offset"),
     )
-    # One row per file split: write it once so the lines are scanned only
-    # one more time, then join it back. AQE broadcasts it when it is small.
-    blocks = materialize(blocks, name)
+    # One row per file split: write it once so the lines are scanned only one
+    # more time, then join it back, broadcast behind a row-count check (a
+    # split table beyond the bound falls back to a shuffle join).
+    blocks = broadcast_if_small(materialize(blocks, name), MAX_BROADCAST_SPLITS)
     return rows.join(blocks, ["source_file", "block_start"]).select(
         "source_file",
         (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),

@@ -7,7 +7,9 @@ solver and the station communities.
 
 from __future__ import annotations
 
+import datetime
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -57,12 +59,43 @@ def test_merge_prefers_feed_then_latest(spark, odd_dir, log_rows):
     assert all(merged[oid]["origin_table"] == "log" for oid in set(merged) - set(feed))
 
 
-def test_feed_log_diff_counts_fields(spark, odd_dir):
-    diff = quality.feed_log_diff(spark, odd_dir).collect()
-    assert diff, "the odd data redelivers trips in the feed"
-    assert all(0 <= r["changed_fields"] <= 7 for r in diff)
-    changed_duration = [r for r in diff if r["log_seconds"] != r["feed_seconds"]]
-    assert all(r["changed_fields"] >= 1 for r in changed_duration)
+def test_feed_log_diff_counts_fields(spark, odd_dir, log_rows):
+    feed = {}
+    for r in report.parse_trip_lines(spark, odd_dir).collect():
+        if r["trip_oid"] is None:
+            continue
+        key = (r["source_file"], r["line_no"])
+        if r["trip_oid"] not in feed or key > feed[r["trip_oid"]][0]:
+            feed[r["trip_oid"]] = (key, r)
+    versions = defaultdict(list)
+    for r in log_rows:
+        versions[r["trip_oid"]].append(r)
+
+    def log_date(row):
+        text = (row["unplug_hourTime"] or {})["$date"] if row["unplug_hourTime"] else None
+        try:
+            return datetime.date.fromisoformat(text[:10]) if text and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text[:10]) else None
+        except ValueError:
+            return None
+
+    def changed(log_row, f):
+        pairs = [
+            (log_row["user_day_code"], f["user_day_code"]), (log_row["idunplug_station"], f["start_station"]),
+            (log_row["idplug_station"], f["end_station"]), (log_date(log_row), f["trip_date"]),
+            (log_row["travel_time"], f["travel_time_s"]), (log_row["ageRange"], f["age_range"]),
+            (log_row["user_type"], f["user_type"]),
+        ]
+        return sum(a != b for a, b in pairs)
+
+    got = {r["trip_oid"]: r for r in quality.feed_log_diff(spark, odd_dir).collect()}
+    assert set(got) == set(feed) & set(versions)
+    for oid, row in got.items():
+        rows = versions[oid]
+        best = max((r["loaded_at"], r["source_file"]) for r in rows)
+        tied = [r for r in rows if (r["loaded_at"], r["source_file"]) == best]
+        f = feed[oid][1]
+        assert (row["changed_fields"], row["log_seconds"]) in {(changed(r, f), r["travel_time"]) for r in tied}
+        assert row["feed_seconds"] == f["travel_time_s"]
 
 
 def test_quantiles_within_rank_error(spark, odd_dir):
