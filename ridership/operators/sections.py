@@ -1,22 +1,23 @@
-"""Report sections computed from one grouping-sets aggregate.
+"""Report sections computed from one aggregate over trip cells.
 
 Every section of the usage report is a small table keyed by a code: the
 busiest station per weekday, user type or age range; trips, shares and mean
 durations per code; and trips per month. All of them need only a trip count
-and a duration sum per grouping set, so the trips are scanned and shuffled
-once: a single ``GROUPING SETS`` aggregate whose map side pre-aggregates, and
-whose output grows with the number of stations and codes, never with trips.
+and a duration sum per grouping, so the trips are scanned and shuffled once:
+each trip emits a handful of ``(grouping, code, station)`` cells, and one
+hash aggregate whose map side pre-aggregates counts them. Its output grows
+with the number of stations and codes, never with trips.
 Sections are then derived from that small table with one more aggregate
 (domain zero-filling and top-1 selection) and one window (share totals).
 
-Report keys (season, district, year) are prepended to every grouping set, so
-one pass also serves a report per key.
+Report keys (season, district, year) are part of every cell, so one pass
+also serves a report per key.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterable, Sequence
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,17 +94,13 @@ def _dimension_columns(trip_date: Column, assume_year: int | None) -> dict[str,
     }
 
 
-def _set_condition(columns: Sequence[str], members: Iterable[str]) -> Column:
-    members = set(members)
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & (F.grouping(c) == (0 if c in members else 1))
-    return cond
-
-
 @dataclass
 class SectionAggregate:
-    """The grouping-sets aggregate behind a set of sections."""
+    """The aggregate behind a set of sections.
+
+    ``table`` has the key columns, ``_set`` (a section name or a coverage
+    check), ``code``, ``station``, ``trips`` and ``seconds``.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -111,10 +108,10 @@ class SectionAggregate:
     coverage_keys: tuple[tuple[str, ...], ...]
 
     def months_present(self, coverage_keys: tuple[str, ...] = ()) -> DataFrame:
-        """Distinct months among all rows (in scope or not), per ``coverage_keys``."""
+        """Distinct months among all trips (in scope or not), per ``coverage_keys``."""
         rows = self.table.where(F.col("_set") == _coverage_set_name(coverage_keys))
         return rows.groupBy(*coverage_keys).agg(
-            F.count_if((F.col("all_trips") > 0) & F.col("month").isNotNull()).alias("months_present")
+            F.count_if((F.col("trips") > 0) & F.col("code").isNotNull()).alias("months_present")
         )
 
 
@@ -131,75 +128,87 @@ def aggregate_sections(
     assume_year: int | None = None,
     materialize_as: str | None = None,
 ) -> SectionAggregate:
-    """Count trips and sum durations over every grouping set the sections need.
+    """Count trips and sum durations for every cell the sections need, in one pass.
 
     ``trips`` are valid trips in the trip shape plus the ``keys`` columns.
-    ``in_scope`` marks the trips the sections count; the others only count
-    towards the month coverage of ``coverage_keys`` (each a tuple of key
-    columns, ``()`` for all trips). With ``materialize_as`` the small result is
-    written to the shared folder once, so each section reads it back instead of
-    rescanning the trips.
+    Each trip emits one small cell per distinct grouping the sections use —
+    ``(set, code, station)`` — but only when it is ``in_scope``; every trip
+    also emits one month cell per entry of ``coverage_keys`` (a tuple of key
+    columns, ``()`` for all trips), for the full-year check. The cells are
+    then counted by one hash aggregate with map-side partial aggregation, so
+    out-of-scope trips cost one cell each and the shuffled table is bounded
+    by keys x codes x stations. With ``materialize_as`` that small table is
+    written to the shared folder once, so the sections read it back instead
+    of rescanning the trips.
     """
     keys = tuple(keys)
     coverage_keys = tuple(tuple(k) for k in coverage_keys)
     dims = _dimension_columns(F.col("trip_date"), assume_year)
-    used_dims = [d for d in DIMENSIONS if any(s.dim == d for s in sections) or (d == "month" and coverage_keys)]
-    used_ends = [e for e in ENDPOINTS if any(s.endpoint == e for s in sections)]
-    scope = F.lit(True) if in_scope is None else in_scope
+    scope = F.coalesce(F.lit(True) if in_scope is None else in_scope, F.lit(False))
 
+    groupings: dict[tuple[str, str | None], list[str]] = {}
+    for sec in sections:
+        groupings.setdefault((sec.dim, sec.endpoint if sec.kind == TOP else None), []).append(sec.name)
+    used_dims = sorted({dim for dim, _ in groupings} | ({"month"} if coverage_keys else set()))
+    used_ends = sorted({end for _, end in groupings if end})
     prepared = trips.select(
-        *keys,
-        *[dims[d].alias(d) for d in used_dims],
-        *used_ends,
-        "travel_time_s",
-        F.coalesce(scope, F.lit(False)).alias("_in_scope"),
+        *keys, "travel_time_s", *used_ends,
+        *[dims[d].alias(f"_{d}") for d in used_dims],
+        scope.alias("_in_scope"),
     )
-    named_sets: dict[tuple[str, ...], list[str]] = {}
-    for s in sections:
-        named_sets.setdefault(keys + s.grouping, []).append(s.name)
+    key_types = {k: trips.schema[k].dataType.simpleString() for k in keys}
+
+    # The cells are written as one SQL expression: building them column by
+    # column costs a round trip to the JVM per call.
+    def cell(set_id: int, key_cols: Sequence[str], dim: str, endpoint: str | None) -> str:
+        parts = [f"'_set_id', {set_id}"]
+        for k in keys:
+            value = f"`{k}`" if k in key_cols else f"CAST(NULL AS {key_types[k]})"
+            parts.append(f"'{k}', {value}")
+        parts.append(f"'code', CAST(`_{dim}` AS INT)")
+        parts.append(f"'station', CAST({f'`{endpoint}`' if endpoint else 'NULL'} AS BIGINT)")
+        return f"named_struct({', '.join(parts)})"
+
+    set_names: list[list[str]] = []
+    cells = []
+    for (dim, endpoint), names in groupings.items():
+        cells.append(f"IF(_in_scope, {cell(len(set_names), keys, dim, endpoint)}, NULL)")
+        set_names.append(names)
     for ck in coverage_keys:
-        named_sets.setdefault(ck + ("month",), []).append(_coverage_set_name(ck))
-    grouping_columns = list(keys) + used_dims + used_ends
-    sets = [[F.col(c) for c in gs] for gs in named_sets]
-
-    set_name = None
-    for gs in named_sets:
-        label = F.lit("|".join(gs))
-        cond = _set_condition(grouping_columns, gs)
-        set_name = F.when(cond, label) if set_name is None else set_name.when(cond, label)
-
-    table = prepared.groupingSets(sets, *grouping_columns).agg(
-        set_name.alias("_grouping"),
-        F.count_if(F.col("_in_scope")).alias("trips"),
-        F.sum(F.when(F.col("_in_scope"), F.col("travel_time_s"))).alias("seconds"),
-        F.count(F.lit(1)).alias("all_trips"),
+        cells.append(cell(len(set_names), ck, "month", None))
+        set_names.append([_coverage_set_name(ck)])
+
+    expanded = prepared.select(
+        "travel_time_s", F.expr(f"inline(array_compact(array({', '.join(cells)})))")
     )
-    # Name every row by the sections (and coverage checks) of its set.
-    names = None
-    for gs, members in named_sets.items():
-        cond = F.col("_grouping") == "|".join(gs)
-        value = F.array(*[F.lit(m) for m in members])
-        names = F.when(cond, value) if names is None else names.when(cond, value)
-    table = table.select(
-        *grouping_columns, "trips", "seconds", "all_trips", F.explode(names).alias("_set")
+    grouped = expanded.groupBy("_set_id", *keys, "code", "station").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("travel_time_s").alias("seconds")
+    )
+    names = " ".join(
+        f"WHEN {set_id} THEN array({', '.join(_quote(m) for m in members)})"
+        for set_id, members in enumerate(set_names)
+    )
+    table = grouped.select(
+        *keys, F.explode(F.expr(f"CASE _set_id {names} END")).alias("_set"),
+        "code", "station", "trips", "seconds",
     )
-    for d in DIMENSIONS:
-        if d not in table.columns:
-            table = table.withColumn(d, F.lit(None).cast("int"))
     if materialize_as:
         table = materialize(table, materialize_as)
     return SectionAggregate(table, keys, tuple(sections), coverage_keys)
 
 
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _domain_rows(key_frame: DataFrame | None, keys: tuple[str, ...], sections: Sequence[Section]) -> DataFrame | None:
     pairs = [(s.name, code) for s in sections if s.kind != MEAN for code in s.domain]
     if not pairs:
         return None
-    cells = F.array(*[
-        F.struct(F.lit(name).alias("section"), F.lit(code).cast("int").alias("group_key"))
-        for name, code in pairs
-    ])
-    return key_frame.select(*keys, F.inline(cells))
+    cells = ", ".join(
+        f"named_struct('section', {_quote(name)}, 'group_key', CAST({code} AS INT))" for name, code in pairs
+    )
+    return key_frame.select(*keys, F.expr(f"inline(array({cells}))"))
 
 
 def section_rows(
@@ -221,14 +230,11 @@ def section_rows(
 
     by_name = {s.name: s for s in sections}
     observed = agg.table.where(F.col("_set").isin(list(by_name)) & (F.col("trips") > 0))
-    group_key = F.coalesce(*[F.col(d) for d in DIMENSIONS]).cast("int")
-    station = F.coalesce(*[F.col(e) for e in ENDPOINTS if e in agg.table.columns]) if any(
-        e in agg.table.columns for e in ENDPOINTS) else F.lit(None)
     cells = observed.select(
         *keys,
         F.col("_set").alias("section"),
-        group_key.alias("group_key"),
-        station.cast("bigint").alias("station"),
+        F.col("code").alias("group_key"),
+        F.col("station"),
         F.col("trips"),
         F.col("seconds"),
         F.lit(False).alias("in_domain"),
@@ -244,11 +250,8 @@ def section_rows(
         ))
 
     def by_section(attr) -> Column:
-        expr = None
-        for s in sections:
-            cond = F.col("section") == s.name
-            expr = F.when(cond, F.lit(attr(s))) if expr is None else expr.when(cond, F.lit(attr(s)))
-        return expr
+        branches = " ".join(f"WHEN {_quote(sec.name)} THEN {_quote(str(attr(sec)))}" for sec in sections)
+        return F.expr(f"CASE section {branches} END")
 
     grouped = cells.groupBy(*keys, "section", "group_key").agg(
         F.max("in_domain").alias("in_domain"),
@@ -258,7 +261,7 @@ def section_rows(
         F.sum("seconds").alias("sum_seconds"),
     )
     kind = by_section(lambda s: s.kind)
-    min_stations = by_section(lambda s: s.min_stations)
+    min_stations = by_section(lambda s: s.min_stations).cast("int")
     keep = F.when(kind.isin(TOP, SHARE, MONTHLY), F.col("in_domain")).otherwise(F.lit(True))
     grouped = grouped.withColumn("_kind", kind).withColumn("_min", min_stations).where(keep)
 

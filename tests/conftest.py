@@ -27,6 +27,7 @@ def spark():
         .appName("ridership-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
