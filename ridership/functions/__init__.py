@@ -9,6 +9,7 @@ from ridership.functions.calendar import (
     weekday,
     weekday_name,
 )
+from ridership.functions.columns import with_calendar, with_labels
 from ridership.functions.labels import age_range_label, user_type_label
 
 __all__ = [
@@ -21,4 +22,6 @@ __all__ = [
     "user_type_label",
     "weekday",
     "weekday_name",
+    "with_calendar",
+    "with_labels",
 ]

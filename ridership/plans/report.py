@@ -45,11 +45,14 @@ def report_from_trips(
     stations: Iterable[int] | None = DEFAULT_DISTRICT,
     season: str | None = None,
     min_stations: int = 1,
+    assume_year: int | None = None,
 ) -> DataFrame:
     """The report over valid trips (trip shape), scoped by ``stations`` and ``season``.
 
     The monthly section appears only when all the given trips, before
-    scoping, cover twelve calendar months.
+    scoping, cover twelve calendar months. ``min_stations`` gives a group
+    with fewer distinct stations a NULL busiest station; ``assume_year``
+    takes weekdays as if every trip fell in that year.
     """
     check_season(season)
     agg = aggregate_sections(
@@ -57,6 +60,7 @@ def report_from_trips(
         report_sections(min_stations),
         in_scope=scope_condition(stations, season),
         coverage_keys=[()],
+        assume_year=assume_year,
         materialize_as="usage-report-aggregate",
     )
     rows = section_rows(agg)
@@ -166,6 +170,7 @@ def usage_report(
     output: str | None = None,
     quarantine: str | None = None,
     min_stations: int = 1,
+    assume_year: int | None = None,
 ) -> DataFrame:
     """Run the whole report over the JSON trip files of a landing folder.
 
@@ -191,7 +196,7 @@ def usage_report(
         "source_file", "line_no", "line", "reason"
     ).write.mode("errorifexists").parquet(quarantine)
     trips = checked.where(~F.col("rejected").cast("boolean"))
-    report = report_from_trips(trips, stations, season, min_stations)
+    report = report_from_trips(trips, stations, season, min_stations, assume_year)
     return write_table(report, output)
 
 

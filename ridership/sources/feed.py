@@ -117,9 +117,25 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_trip_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines as trips: ``source_file, line_no`` plus the trip columns."""
-    return check_lines(lines).where(F.col("reason").isNull()).select(*PARSED_LINE_COLUMNS)
+class InvalidLinesError(ValueError):
+    """Raised by a strict parse when some lines are not trips."""
+
+
+def parse_trip_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Valid lines as trips: ``source_file, line_no`` plus the trip columns.
+
+    By default invalid lines are left out (see :func:`quarantine_trip_lines`).
+    With ``strict`` the lines are checked first, as their own job, and any
+    invalid line raises :class:`InvalidLinesError` naming the first few.
+    """
+    checked = check_lines(lines)
+    if strict:
+        bad = checked.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
+        first = bad.limit(5).collect()
+        if first:
+            listed = "; ".join(f"{r['source_file']}:{r['line_no']} {r['reason']}" for r in first)
+            raise InvalidLinesError(f"invalid trip lines, first ones: {listed}")
+    return checked.where(F.col("reason").isNull()).select(*PARSED_LINE_COLUMNS)
 
 
 def quarantine_trip_lines(lines: DataFrame) -> DataFrame:

@@ -112,6 +112,11 @@ def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(raw)
 
 
+def scan_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every trip file in a landing folder (same as :func:`read_trip_files`)."""
+    return read_trip_files(spark, folder)
+
+
 def empty_lines(spark: SparkSession) -> DataFrame:
     """An empty frame of landed lines."""
     return spark.createDataFrame([], LINES_SCHEMA)

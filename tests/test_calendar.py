@@ -70,3 +70,14 @@ def test_labels(spark):
     assert [r["u"] for r in rows] == ["unknown", "annual pass", "staff", None, None, None, None, None]
     assert [r["a"] for r in rows] == ["unknown", "0-16", "19-26", "27-40", "66+", None, None, None]
     assert [r["w"] for r in rows] == ["Lunes", "Martes", "Jueves", "Viernes", "Domingo", None, None, None]
+
+
+def test_with_calendar_and_labels(spark):
+    from ridership.functions import with_calendar, with_labels
+
+    df = spark.createDataFrame([(datetime.date(2019, 3, 4), 1, 4)], "trip_date date, user_type int, age_range int")
+    row = with_labels(with_calendar(df)).first()
+    assert (row["weekday"], row["day"], row["month"], row["year"]) == (0, 4, 3, 2019)
+    assert (row["weekday_name"], row["season"]) == ("Lunes", "Invierno")
+    assert (row["user_type_label"], row["age_range_label"]) == ("annual pass", "27-40")
+    assert with_calendar(df, assume_year=2017).first()["weekday"] == 5

@@ -201,3 +201,22 @@ def test_unknown_season_rejected(spark, season):
 
     with pytest.raises(ValueError):
         scope_trips(spark.range(1), season=season)
+
+
+def test_strict_parse_raises_on_bad_lines(spark):
+    from ridership.sources.feed import InvalidLinesError
+
+    good = spark.createDataFrame([("f.json", 1, _variant())], "source_file string, line_no bigint, line string")
+    assert parse_trip_lines(good, strict=True).count() == 1
+    # Made up for the test: a truncated feed line.
+    bad = spark.createDataFrame([("f.json", 1, _variant()), ("f.json", 2, _variant()[:30])],
+                                "source_file string, line_no bigint, line string")
+    with pytest.raises(InvalidLinesError, match="f.json:2"):
+        parse_trip_lines(bad, strict=True)
+
+
+def test_station_list_argument():
+    from ridership.__main__ import station_list
+
+    assert station_list("64-66,70") == [64, 65, 66, 70]
+    assert station_list("all") is None
