@@ -29,19 +29,20 @@ def flow_rank(
     trips: DataFrame,
     damping: float = DAMPING,
     max_iterations: int = 500,
-    tolerance: float = 1e-8,
-    steps_per_write: int = 12,
+    tolerance: float = 1e-12,
+    steps_per_check: int = 4,
 ) -> DataFrame:
     """Weighted PageRank of stations; ranks sum to 1.
 
     r(v) = (1 - d) / N + d * (sum over u with out(u) > 0 of r(u) w(u, v) / out(u)
     + sum over u with out(u) = 0 of r(u) / N).
 
-    Teleport and dangling mass add the same amount to every node, so r is
-    proportional to the solution of x = 1 + d P'x, where P' only follows real
-    links. That iteration needs no global sum per step; the ranks are x
-    normalised once at the end. It stops when x (which is at least 1) moves
-    less than ``tolerance`` over ``steps_per_write`` steps.
+    With c(v) the mass that real links carry into v, the teleport and
+    dangling mass together are 1 - d * sum(c), shared equally, so each step
+    is r'(v) = d c(v) + (1 - d sum(c)) / N. The sum is a scalar subquery of
+    the same plan. The iteration converges at the rate of d times the
+    second eigenvalue of the link matrix, and stops when no rank moves more
+    than ``tolerance`` over ``steps_per_check`` steps.
     """
     edges = materialize(route_edges(trips), "flow-rank-edges")
     out = edges.groupBy(F.col("src").alias("station")).agg(F.sum("w").alias("out"))
@@ -49,6 +50,9 @@ def flow_rank(
         edges.select(F.col("src").alias("station")).union(edges.select(F.col("dst").alias("station"))).distinct(),
         "flow-rank-nodes",
     )
+    n = nodes.count()
+    if n == 0:
+        return nodes.select("station", F.lit(None).cast("double").alias("flow_rank"))
     links = materialize(
         edges.join(out.withColumnRenamed("station", "src"), "src").select(
             "src", "dst", (F.col("w") / F.col("out")).alias("p")
@@ -57,29 +61,28 @@ def flow_rank(
     )
     # Links are bounded by stations squared; broadcast them behind a row check.
     links = broadcast_if_small(links)
-    x = nodes.select("station", F.lit(1.0).alias("x"))
-    done = 0
-    while done < max_iterations:
-        start = x
-        for _ in range(steps_per_write):
-            inflow = links.join(x.select(F.col("station").alias("src"), "x"), "src").select(
-                F.col("dst").alias("station"), (F.col("x") * F.col("p")).alias("c")
-            )
-            # Nodes without inflow keep x = 1: a union and one aggregate, no join.
-            x = nodes.select("station", F.lit(0.0).alias("c")).unionByName(inflow).groupBy("station").agg(
-                (1.0 + damping * F.sum("c")).alias("x")
-            )
-        x = materialize(x, "flow-rank-x")
-        done += steps_per_write
-        change = x.join(start.select("station", F.col("x").alias("before")), "station").agg(
-            F.max(F.abs(F.col("x") - F.col("before"))).alias("d")
-        ).first()["d"]
-        if change is None or change < tolerance:
-            break
-    total = x.agg(F.sum("x").alias("s")).first()["s"]
-    if not total:
-        return x.select("station", F.lit(None).cast("double").alias("flow_rank"))
-    return x.select("station", (F.col("x") / F.lit(total)).alias("flow_rank"))
+    ranks = nodes.select("station", F.lit(1.0 / n).alias("rank"))
+    checked = ranks
+    for step in range(1, max_iterations + 1):
+        inflow = links.join(ranks.select(F.col("station").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("station"), (F.col("rank") * F.col("p")).alias("c")
+        )
+        carried = inflow.agg(F.sum("c")).scalar()
+        # Nodes without inflow get only the shared part: a union and one
+        # aggregate, no join.
+        ranks = nodes.select("station", F.lit(0.0).alias("c")).unionByName(inflow).groupBy("station").agg(
+            (damping * F.sum("c") + (1.0 - damping * carried) / n).alias("rank")
+        )
+        # Written every step: a step's plan then holds one scalar subquery.
+        ranks = materialize(ranks, "flow-rank-ranks")
+        if step % steps_per_check == 0:
+            change = ranks.join(checked.select("station", F.col("rank").alias("before")), "station").agg(
+                F.max(F.abs(F.col("rank") - F.col("before"))).alias("d")
+            ).first()["d"]
+            checked = ranks
+            if change is None or change < tolerance:
+                break
+    return ranks.select("station", F.col("rank").alias("flow_rank"))
 
 
 def communities(trips: DataFrame, iterations: int = 10, steps_per_write: int = 5, ties: int = 6) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ridership.session import broadcast_if_small
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType()),
     T.StructField("attempt", T.StringType()),
@@ -76,7 +78,8 @@ def write_batch(
 def read_committed(spark: SparkSession, table: str, part: str, schema: T.StructType | None = None) -> DataFrame:
     """Rows of ``part`` written by committed attempts, with the batch id in ``_batch``.
 
-    The commit log is one row per micro-batch and is joined by broadcast.
+    The commit log has one row per micro-batch; it is broadcast behind a
+    row-count check and joined by shuffle beyond it.
     """
     path = f"{table.rstrip('/')}/{part}"
     try:
@@ -88,7 +91,7 @@ def read_committed(spark: SparkSession, table: str, part: str, schema: T.StructT
     commits = committed_batches(spark, table).select(
         F.col("batch").alias("_batch"), F.col("attempt").alias("_attempt")
     )
-    return rows.join(F.broadcast(commits), ["_batch", "_attempt"], "left_semi").drop("_attempt")
+    return rows.join(broadcast_if_small(commits), ["_batch", "_attempt"], "left_semi").drop("_attempt")
 
 
 def batch_writer(
