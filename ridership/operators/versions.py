@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridership.functions.calendar import date_from_text
 from ridership.schema import TRIP_COLUMNS, TRIP_LOG_COLUMNS
-from ridership.session import broadcast_if_small
+from ridership.session import broadcast_if_small, materialize
 from ridership.sources.history import departure_text, log_trips
 
 
@@ -140,7 +140,8 @@ def feed_log_diff(log: DataFrame, feed: DataFrame) -> DataFrame:
     Compared with NULL equal to NULL: rider code, origin, destination, date
     text (first ten characters), duration, age range and user type.
     """
-    landed = latest_feed_versions(feed)
+    # Written once: the id check, the semi-join and the comparison all read it.
+    landed = materialize(latest_feed_versions(feed), "feed-versions")
     # Only history rows of trip ids that the feed touches are ranked: the
     # id list is semi-joined first, so the rest of the history is never
     # shuffled.
