@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridership.functions.calendar import days_in_month, season, weekday
 from ridership.schema import SEASONS, WEEKDAY_CODES
-from ridership.session import broadcast_if_small
+from ridership.session import broadcast_if_small, materialize
 
 
 def _endpoint_rows(trips: DataFrame, *keep: str | Column) -> DataFrame:
@@ -36,6 +36,9 @@ def trips_by_year_month(trips: DataFrame) -> DataFrame:
     monthly = trips.groupBy(F.trunc("trip_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("travel_time_s").alias("seconds")
     )
+    # One row per month: written once so the bounds and the fill read it
+    # instead of scanning the trips twice.
+    monthly = materialize(monthly, "trips-by-month")
     bounds = monthly.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
     months = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
@@ -229,6 +232,8 @@ def rolling_7day_station_departures(trips: DataFrame) -> DataFrame:
     daily = trips.groupBy(F.col("start_station").alias("station"), "trip_date").agg(
         F.count(F.lit(1)).alias("departures")
     )
+    # One row per station and day: written once for the spans and the fill.
+    daily = materialize(daily, "station-daily-departures")
     spans = daily.groupBy("station").agg(F.min("trip_date").alias("lo"), F.max("trip_date").alias("hi"))
     days = spans.select("station", F.explode(F.sequence("lo", "hi")).alias("trip_date"))
     filled = days.join(daily, ["station", "trip_date"], "left").select(
@@ -243,6 +248,8 @@ def year_over_year_station_growth(trips: DataFrame) -> DataFrame:
     monthly = trips.groupBy(
         F.col("start_station").alias("station"), F.year("trip_date").alias("year"), F.month("trip_date").alias("month")
     ).agg(F.count(F.lit(1)).alias("departures"))
+    # One row per station and month: written once, read by both join sides.
+    monthly = materialize(monthly, "station-monthly-departures")
     previous = monthly.select(
         "station", (F.col("year") + 1).alias("year"), "month", F.col("departures").alias("prev")
     )
@@ -296,6 +303,8 @@ def daily_trip_totals(trips: DataFrame) -> DataFrame:
         F.count_distinct("user_day_code").alias("rider_days"),
         F.sum("travel_time_s").alias("seconds"),
     )
+    # One row per day: written once for the bounds and the fill.
+    daily = materialize(daily, "daily-trip-totals")
     bounds = daily.agg(F.min("trip_date").alias("lo"), F.max("trip_date").alias("hi"))
     days = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("trip_date"))
     filled = days.join(daily, "trip_date", "left")
