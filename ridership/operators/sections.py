@@ -56,10 +56,6 @@ class Section:
     endpoint: str | None = None
     min_stations: int = 1
 
-    @property
-    def grouping(self) -> tuple[str, ...]:
-        return (self.dim, self.endpoint) if self.kind == TOP else (self.dim,)
-
 
 def top_section(name: str, dim: str, endpoint: str, min_stations: int = 1) -> Section:
     domain = {"weekday": WEEKDAY_CODES, "user_type": USER_TYPE_CODES, "age_range": AGE_RANGE_CODES}[dim]

@@ -40,12 +40,8 @@ MONTH_CODES: tuple[int, ...] = tuple(range(1, 13))
 # User types that pay for the service; the share chart leaves out code 0.
 PAYING_USER_TYPES: tuple[int, ...] = (1, 2, 3)
 
-# Feed fields a line must carry to be a trip. All but user_day_code must be
-# non-null; the numeric ones must be integers.
-REQUIRED_FEED_KEYS: tuple[str, ...] = (
-    "ageRange", "user_day_code", "idunplug_station", "idplug_station",
-    "travel_time", "user_type", "unplug_hourTime",
-)
+# Feed fields that must be integers; with user_day_code (which may be null)
+# and unplug_hourTime they are the fields a line must carry to be a trip.
 INTEGER_FEED_KEYS: tuple[str, ...] = (
     "ageRange", "idunplug_station", "idplug_station", "travel_time", "user_type",
 )

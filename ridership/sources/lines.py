@@ -17,20 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridership.session import broadcast_if_small, materialize
 
 # Largest number of file splits whose offsets are broadcast to the line readers.
 MAX_BROADCAST_SPLITS = 2_000_000
 
-LINES_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
-
-
 def is_trip_file(name: F.Column) -> F.Column:
     """True for top-level names ending in '.json' exactly (case-sensitive)."""
     return name.endswith(".json") & ~name.contains("/")
@@ -115,8 +107,3 @@ def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
 def scan_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every trip file in a landing folder (same as :func:`read_trip_files`)."""
     return read_trip_files(spark, folder)
-
-
-def empty_lines(spark: SparkSession) -> DataFrame:
-    """An empty frame of landed lines."""
-    return spark.createDataFrame([], LINES_SCHEMA)

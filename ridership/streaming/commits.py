@@ -16,7 +16,7 @@ Layout under a table folder ``T``::
 from __future__ import annotations
 
 import uuid
-from typing import Callable, Iterable, Mapping
+from typing import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,18 +92,3 @@ def read_committed(spark: SparkSession, table: str, part: str, schema: T.StructT
         F.col("batch").alias("_batch"), F.col("attempt").alias("_attempt")
     )
     return rows.join(broadcast_if_small(commits), ["_batch", "_attempt"], "left_semi").drop("_attempt")
-
-
-def batch_writer(
-    table: str,
-    build: Callable[[DataFrame, int], Mapping[str, tuple[DataFrame, Iterable[str]]]],
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes ``build(batch, id)`` exactly once."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_committed(spark, table, batch_id):
-            return
-        write_batch(spark, table, batch_id, build(batch, batch_id))
-
-    return run
