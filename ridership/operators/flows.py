@@ -72,6 +72,7 @@ def top_routes(trips: DataFrame, k: int = 20) -> DataFrame:
     routes = trips.groupBy("start_station", "end_station").agg(F.count(F.lit(1)).alias("trips"))
     order = [F.desc("trips"), F.asc("start_station"), F.asc("end_station")]
     top = routes.orderBy(*order).limit(k)
+    # The rank window spans the k kept routes only.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("route_rank"),
         "start_station", "end_station", "trips",
