@@ -5,7 +5,9 @@ folder of Parquet files written by the loader, a message bus, ...). Stateful
 aggregations keep their state in the query checkpoint, so a restart resumes
 without loss or double counting. Updated aggregates leave each micro-batch in
 update mode through the exactly-once batch writer as a change log; readers
-take each key's row from the latest committed batch.
+take each key's row from the latest committed batch. Compaction folds the log
+into a snapshot now and then, so readers never aggregate the whole history of
+changes.
 
 The event-time view closes hourly windows once the watermark passes them and
 appends finished windows to a Parquet sink, whose own commit log gives
@@ -24,7 +26,7 @@ from ridership.functions.calendar import weekday
 from ridership.operators.scope import in_district
 from ridership.schema import DEFAULT_DISTRICT, TRIP_LOG_COLUMNS, TRIP_LOG_SCHEMA, WEEKDAY_CODES
 from ridership.sources.history import departure_text, with_hour, valid_trips
-from ridership.streaming.commits import is_committed, read_committed, write_batch
+from ridership.streaming.commits import committed_batches, is_committed, read_committed, write_batch
 
 CHANGES_PART = "changes"
 
@@ -62,9 +64,29 @@ def start_change_log(
     return writer.start()
 
 
+SNAPSHOT_TABLE = "_snapshot"
+SNAPSHOT_PART = "rows"
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    snapshots = f"{table.rstrip('/')}/{SNAPSHOT_TABLE}"
+    upto = committed_batches(spark, snapshots).agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None, -1
+    rows = read_committed(spark, snapshots, SNAPSHOT_PART).where(F.col("_batch") == upto)
+    return rows, int(upto)
+
+
 def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the latest committed batch of a change log."""
+    """Each key's row from the latest committed batch of a change log.
+
+    Reads the latest snapshot (see :func:`compact_change_log`) and only the
+    changes committed after it.
+    """
     changes = read_committed(spark, table, CHANGES_PART)
+    snapshot, upto = _latest_snapshot(spark, table)
+    if snapshot is not None:
+        changes = snapshot.unionByName(changes.where(F.col("_batch") > upto))
     values = [c for c in changes.columns if c not in keys and c != "_batch"]
     latest = changes.groupBy(*keys).agg(
         F.max(F.struct(F.col("_batch"), *[F.col(c) for c in values])).alias("_row")
@@ -72,6 +94,24 @@ def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_change_log(spark: SparkSession, table: str, keys: Sequence[str]) -> int:
+    """Fold every committed change into a snapshot of current rows; return the last batch it covers.
+
+    The snapshot is written through the same exactly-once commit log, keyed
+    by that batch, so a repeated or interrupted compaction leaves one
+    snapshot. Readers then aggregate the snapshot and later changes only.
+    Returns -1 when nothing is committed yet.
+    """
+    upto = committed_batches(spark, table).agg(F.max("batch")).first()[0]
+    if upto is None:
+        return -1
+    # Snapshot rows come back with the snapshot's batch id, so any later
+    # change of the same key outranks them.
+    current = current_rows(spark, table, keys)
+    write_batch(spark, f"{table.rstrip('/')}/{SNAPSHOT_TABLE}", int(upto), {SNAPSHOT_PART: (current, [])})
+    return int(upto)
+
+
 # --- hourly departures ----------------------------------------------------
 
 def departures_by_hour_updates(log_stream: DataFrame) -> DataFrame:

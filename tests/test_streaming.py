@@ -92,3 +92,27 @@ def test_late_rows_are_dropped_after_their_window_closed(spark):
     assert got == {datetime.datetime(2019, 3, 1, 7, 0): 1}
     # The watermark stops at 4 March 07:00 minus a day, so the 3 and 4 March
     # windows are still open and not yet written.
+
+
+def test_compaction_keeps_current_rows(spark):
+    landing = _folder("compact-stream")
+    table = _folder("compact")
+    checkpoint = _folder("compact-checkpoint")
+
+    def run():
+        stream = streams.history_stream(spark, os.path.join(landing, "*"))
+        streams.start_change_log(
+            streams.latest_version_updates(stream), table, checkpoint, available_now=True
+        ).awaitTermination()
+
+    _land(spark, landing, "part1", _log_rows(5, [("a", 64, 1, "2019-03-04T07:00:00Z", 600), ("b", 65, 2, "2019-03-04T07:00:00Z", 300)]))
+    run()
+    assert streams.compact_change_log(spark, table, ["trip_oid"]) >= 0
+    time.sleep(1.2)
+    # A later load corrects trip "a".
+    _land(spark, landing, "part2", _log_rows(6, [("a", 64, 1, "2019-03-04T07:00:00Z", 700)]))
+    run()
+    streams.compact_change_log(spark, table, ["trip_oid"])
+    streams.compact_change_log(spark, table, ["trip_oid"])
+    got = {r["trip_oid"]: r["travel_time"] for r in streams.read_latest_versions(spark, table).collect()}
+    assert got == {"a": 700, "b": 300}
