@@ -29,7 +29,7 @@ def flow_rank(
     trips: DataFrame,
     damping: float = DAMPING,
     max_iterations: int = 500,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     steps_per_check: int = 4,
 ) -> DataFrame:
     """Weighted PageRank of stations; ranks sum to 1.
@@ -61,7 +61,17 @@ def flow_rank(
     )
     # Links are bounded by stations squared; broadcast them behind a row check.
     links = broadcast_if_small(links)
-    ranks = nodes.select("station", F.lit(1.0 / n).alias("rank"))
+    # Start near the answer: the teleport share plus each station's share of
+    # all arriving trips.
+    arrivals = edges.groupBy(F.col("dst").alias("station")).agg(F.sum("w").alias("a"))
+    total = edges.agg(F.sum("w")).scalar()
+    ranks = materialize(
+        nodes.join(arrivals, "station", "left").select(
+            "station",
+            ((1.0 - damping) / n + damping * F.coalesce(F.col("a"), F.lit(0)) / total).alias("rank"),
+        ),
+        "flow-rank-start",
+    )
     checked = ranks
     for step in range(1, max_iterations + 1):
         inflow = links.join(ranks.select(F.col("station").alias("src"), "rank"), "src").select(
