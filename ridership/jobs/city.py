@@ -40,6 +40,11 @@ def station_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.station_daily_activity(_valid(spark, data_dir))
 
 
+def station_pair_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips each way and net imbalance for every station pair."""
+    return flows.station_pair_imbalance(_valid(spark, data_dir))
+
+
 def station_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall departures, arrivals, net flow and service status per station."""
     return flows.station_balance(_valid(spark, data_dir), tables.load_stations(spark, data_dir))

@@ -42,6 +42,11 @@ def quarantine_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.quarantine_trip_lines(scan_trip_files(spark, data_dir))
 
 
+def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and rejected lines per landed trip file, rejected ones by cause."""
+    return feed.feed_quality_by_file(scan_trip_files(spark, data_dir))
+
+
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip history plus newly parsed feed lines, duplicates kept."""
     return history.union_batches(tables.load_trip_log(spark, data_dir), parse_trip_lines(spark, data_dir))

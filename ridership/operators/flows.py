@@ -371,3 +371,23 @@ def station_utilisation(trips: DataFrame, stations: DataFrame) -> DataFrame:
         "station", "year", "month", "departures", days.cast("int").alias("days"),
         F.try_divide(F.col("departures").cast("double"), F.col("total_docks") * days).alias("per_dock_day"),
     )
+
+
+def station_pair_imbalance(trips: DataFrame) -> DataFrame:
+    """Trips each way between every unordered station pair and the net imbalance.
+
+    One row per pair ``station_a < station_b`` with at least one trip between
+    them: ``a_to_b``, ``b_to_a`` and ``net = a_to_b - b_to_a``. A large net
+    is a pair where bikes pile up at one end and have to be moved back.
+    Round trips have no pair and are left out.
+    """
+    moving = trips.where(F.col("start_station") != F.col("end_station"))
+    forward = F.col("start_station") < F.col("end_station")
+    grouped = moving.groupBy(
+        F.least("start_station", "end_station").alias("station_a"),
+        F.greatest("start_station", "end_station").alias("station_b"),
+    ).agg(
+        F.count_if(forward).alias("a_to_b"),
+        F.count_if(~forward).alias("b_to_a"),
+    )
+    return grouped.withColumn("net", F.col("a_to_b") - F.col("b_to_a"))

@@ -143,3 +143,23 @@ def quarantine_trip_lines(lines: DataFrame) -> DataFrame:
     return check_lines(lines).where(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "line", "reason"
     )
+
+
+def feed_quality_by_file(lines: DataFrame) -> DataFrame:
+    """Per scanned feed file: lines, valid lines, and rejected lines by cause.
+
+    Causes: ``blank``, ``not_json`` (not one JSON object), ``missing_field``
+    (a required key missing or null), ``not_integer`` and ``bad_date``.
+    """
+    reason = F.col("reason")
+    checked = check_lines(lines)
+    return checked.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(reason.isNull()).alias("valid_lines"),
+        F.count_if(reason.isNotNull()).alias("rejected_lines"),
+        F.count_if(reason == "blank line").alias("blank"),
+        F.count_if(reason == "not one JSON object").alias("not_json"),
+        F.count_if(reason.endswith("missing or null") | (reason == "user_day_code missing")).alias("missing_field"),
+        F.count_if(reason.endswith("is not an integer")).alias("not_integer"),
+        F.count_if(reason.contains("$date")).alias("bad_date"),
+    )

@@ -220,3 +220,22 @@ def test_station_list_argument():
 
     assert station_list("64-66,70") == [64, 65, 66, 70]
     assert station_list("all") is None
+
+
+def test_feed_quality_by_file_adds_up(spark, odd_dir):
+    from collections import Counter
+
+    from ridership.sources.feed import feed_quality_by_file
+
+    lines = select_trip_files(load_trip_lines(spark, odd_dir))
+    quality = {r["source_file"]: r for r in feed_quality_by_file(lines).collect()}
+    valid = Counter(r["source_file"] for r in parse_trip_lines(lines).select("source_file").collect())
+    rejected = Counter(r["source_file"] for r in quarantine_trip_lines(lines).select("source_file").collect())
+    total = Counter(r["source_file"] for r in lines.select("source_file").collect())
+    assert set(quality) == set(total)
+    for name, row in quality.items():
+        assert row["lines"] == total[name]
+        assert row["valid_lines"] == valid.get(name, 0)
+        assert row["rejected_lines"] == rejected.get(name, 0)
+        causes = row["blank"] + row["not_json"] + row["missing_field"] + row["not_integer"] + row["bad_date"]
+        assert causes == row["rejected_lines"]
