@@ -73,3 +73,14 @@ def test_file_report_equals_report_on_the_same_trips(spark, landing):
 def test_unknown_season_is_rejected_before_reading(spark):
     with pytest.raises(ValueError):
         usage_report(spark, "/nonexistent/folder", season="Monsoon")
+
+
+def test_command_line_report(spark, landing, capsys):
+    from ridership.__main__ import main
+
+    folder, _ = landing
+    output = os.path.join(tempfile.mkdtemp(prefix="ridership-cli-"), "report")
+    assert main(["report", folder, "--stations", "64-91", "--season", "Verano", "--output", output]) == 0
+    written = spark.read.parquet(output)
+    assert set(written.columns) == {"section", "group_key", "station", "trips", "value"}
+    assert "top_origin_by_weekday" in capsys.readouterr().out
