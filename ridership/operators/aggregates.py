@@ -16,7 +16,6 @@ from ridership.operators.scope import dimension_column
 from ridership.operators.sections import (
     COUNT,
     DIMENSIONS,
-    ENDPOINTS,
     MONTHLY,
     SHARE,
     Section,
@@ -93,27 +92,21 @@ def station_counts(trips: DataFrame) -> DataFrame:
     """Trips per station within every weekday, user type and age range code.
 
     One row per ``(dimension, endpoint, group_key, station)`` with at least
-    one trip; all six slices come from one grouping-sets aggregate.
+    one trip, codes as observed. All six slices come from the section
+    engine's single cell aggregate.
     """
-    dims = ("weekday", "user_type", "age_range")
-    prepared = trips.select(
-        *[dimension_column(d).alias(d) for d in dims], *ENDPOINTS
-    )
-    sets = [[F.col(d), F.col(e)] for d in dims for e in ENDPOINTS]
-    grouped = prepared.groupingSets(sets, *dims, *ENDPOINTS).agg(
-        F.count(F.lit(1)).alias("trips"),
-        *[F.grouping(c).alias(f"_g_{c}") for c in (*dims, *ENDPOINTS)],
-    )
-    dimension = None
-    for d in dims:
-        cond = F.col(f"_g_{d}") == 0
-        dimension = F.when(cond, F.lit(d)) if dimension is None else dimension.when(cond, F.lit(d))
-    endpoint = F.when(F.col("_g_start_station") == 0, F.lit("origin")).otherwise(F.lit("destination"))
-    return grouped.select(
-        dimension.alias("dimension"),
-        endpoint.alias("endpoint"),
-        F.coalesce(*[F.col(d) for d in dims]).cast("int").alias("group_key"),
-        F.coalesce(*[F.col(e) for e in ENDPOINTS]).alias("station"),
+    slices = [
+        (dim, end_name, top_section(f"{dim}|{end_name}", dim, column))
+        for dim in ("weekday", "user_type", "age_range")
+        for end_name, column in _ENDPOINTS.items()
+    ]
+    agg = aggregate_sections(trips, [section for _, _, section in slices])
+    name = F.split(F.col("_set"), r"\|")
+    return agg.table.where(F.col("trips") > 0).select(
+        name[0].alias("dimension"),
+        name[1].alias("endpoint"),
+        F.col("code").alias("group_key"),
+        "station",
         "trips",
     )
 
