@@ -33,6 +33,20 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text.isNull(), text)
 
 
+class Remembered(dict):
+    """Results of a function by word; frequent words are computed once. Starts over when large."""
+
+    def __init__(self, function: Callable, most: int = 500_000):
+        super().__init__()
+        self.function, self.most = function, most
+
+    def __missing__(self, word: str):
+        if len(self) >= self.most:
+            self.clear()
+        found = self[word] = self.function(word)
+        return found
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Regroup the batches of a partition sorted by ``key`` so that none splits a key."""
     held: list[pd.DataFrame] = []

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridership.llm.common import map_groups, text_key
+from ridership.llm.common import Remembered, map_groups, text_key
 from ridership.session import broadcast_if_small, materialize
 
 NGRAM = 5
@@ -38,6 +38,7 @@ RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - THRESHOLD ** DEPTHS[-1]))
 BLOCK = 256
 
 _WORD = re.compile(r"[^\W_]+")
+_WORD_HASHES = Remembered(lambda w: xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")))
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (RUNS, DEPTHS[-1]), dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
@@ -46,9 +47,7 @@ def ngrams(text: str | None) -> np.ndarray:
     words = _WORD.findall((text or "").lower())
     if not words:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(
-        (xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words), np.uint64, len(words)
-    )
+    hashes = np.fromiter(map(_WORD_HASHES.__getitem__, words), np.uint64, len(words))
     width = min(NGRAM, len(words))
     grams = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):

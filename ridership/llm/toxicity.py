@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
@@ -16,7 +17,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType
 
+from ridership.llm.common import Remembered
 from ridership.session import materialize
 
 # Labelled documents of each class that are learned from, at most about.
@@ -26,6 +29,7 @@ MIN_TOXIC_DOCUMENTS = 6
 MIN_LOG_ODDS = 2.5
 
 _WORD = re.compile(r"[^\W\d_]+")
+_CAPITAL = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _TOKEN = re.compile(r"\S+")
 _DISGUISED = re.compile(r"(?<=[^\W\d_])[0-9@$*!]+(?=[^\W\d_])")
 _PLAIN_LETTERS = str.maketrans("013457@$!", "oieastasi")
@@ -47,12 +51,17 @@ def _plain_words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
+def word_weights(lexicon: dict[str, float]) -> Remembered:
+    """The weight of each word: the largest of its terms in the lexicon, or 0."""
+    return Remembered(lambda word: max((lexicon.get(t, 0.0) for t in _terms(word)), default=0.0))
+
+
+def features(text: str | None, weight_of: Mapping[str, float]) -> list[float]:
     """Dense features of one text; all 0 for null and empty ones."""
     if not text:
         return [0.0] * 11
     words = _plain_words(text)
-    weights = [max((lexicon.get(t, 0.0) for t in _terms(w)), default=0.0) for w in words]
+    weights = [weight_of[w] for w in words]
     marked = [i for i, w in enumerate(weights) if w]
     near = sum(any(w in SECOND_PERSON for w in words[max(0, i - 4): i + 5]) for i in marked)
     n, chars = max(1, len(words)), len(text)
@@ -63,7 +72,7 @@ def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
         float(len(marked)),
         max(weights, default=0.0),
         near / n,
-        sum(map(str.isupper, text)) / letters,
+        len(_CAPITAL.findall(text)) / letters,
         (text.count("!") + text.count("?")) / chars,
         sum(text.count(c) for c in ".,;:'\"-") / chars,
         len(_DISGUISED.findall(text)) / n,
@@ -74,7 +83,13 @@ def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
 
 def _with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    udf = F.pandas_udf(lambda texts: pd.Series([features(t, shared.value) for t in texts]), "array<double>")
+
+    def described(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        weights = word_weights(shared.value)
+        for texts in batches:
+            yield pd.Series([features(t, weights) for t in texts])
+
+    udf = F.pandas_udf(described, "array<double>", PandasUDFType.SCALAR_ITER)
     return docs.withColumn("_features", udf("text"))
 
 
