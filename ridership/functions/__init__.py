@@ -3,7 +3,6 @@
 from ridership.functions.calendar import (
     date_from_text,
     days_in_month,
-    departure_date_text,
     hour_from_text,
     season,
     weekday,
@@ -16,7 +15,6 @@ __all__ = [
     "age_range_label",
     "date_from_text",
     "days_in_month",
-    "departure_date_text",
     "hour_from_text",
     "season",
     "user_type_label",

@@ -33,11 +33,6 @@ def hour_from_text(text: Column) -> Column:
     return F.when(hour.between(0, 23), hour)
 
 
-def departure_date_text(log_unplug_time: Column) -> Column:
-    """The ``$date`` text of the feed's departure object."""
-    return log_unplug_time.getField("$date")
-
-
 def weekday(date: Column, assume_year: int | None = None) -> Column:
     """Weekday 0 (Monday) to 6 (Sunday).
 

@@ -21,7 +21,7 @@ NO_DISTRICT = "(NONE)"
 
 def normalized_district(name: Column) -> Column:
     """District name trimmed of white space and upper-cased; NULL stays NULL."""
-    return F.upper(F.trim(name))
+    return F.upper(F.regexp_replace(name, r"^\s+|\s+$", ""))
 
 
 def station_districts(stations: DataFrame) -> DataFrame:

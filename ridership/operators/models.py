@@ -127,7 +127,7 @@ def station_clusters(trips_with_hour: DataFrame, k: int = 4, seed: int = 11) ->
         best = F.greatest(*[F.col(c) for c in cols])
         expr = None
         for c in cols:
-            cond = F.col(c) == best
+            cond = (best > 0) & (F.col(c) == best)
             expr = F.when(cond, F.lit(int(c[3:]))) if expr is None else expr.when(cond, F.lit(int(c[3:])))
         return expr
 
@@ -166,8 +166,8 @@ def forecast_daily_departures(trips: DataFrame, horizon_days: int = 28, history_
         F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon_days))).alias("forecast_date")
     ).select("forecast_date", weekday(F.col("forecast_date")).alias("weekday"), F.month("forecast_date").alias("month"))
     days = days.join(month_mean, "month", "left")
-    # Every station that departed in the window gets all seven weekdays.
-    grid = per_day.select("station").distinct().select(
+    # Every origin of the history gets all seven weekdays; without recent departures it is expected to have none.
+    grid = trips.select(F.col("start_station").alias("station")).distinct().select(
         "station", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday")
     )
     levels = grid.join(per_weekday, ["station", "weekday"], "left").fillna(0.0, subset=["level"])

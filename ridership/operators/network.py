@@ -10,7 +10,7 @@ loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridership.session import broadcast_if_small, materialize
@@ -95,55 +95,43 @@ def flow_rank(
     return ranks.select("station", F.col("rank").alias("flow_rank"))
 
 
-def communities(trips: DataFrame, iterations: int = 10, steps_per_write: int = 5, ties: int = 6) -> DataFrame:
-    """Weighted label propagation on the undirected route graph.
+def communities(trips: DataFrame) -> DataFrame:
+    """Groups of stations that mostly exchange trips among themselves.
 
-    Every station starts in its own community and repeatedly joins the
-    community it is most strongly tied to (ties to the lowest label; loops
-    ignored). A tie's weight is the trips between two stations over what their
-    total traffic predicts, and only ties above that expectation count, so a
-    busy hub does not pull every station into one community. Each station
-    keeps only its ``ties`` strongest ties (kept in both directions), since
-    labels flood a dense graph. Output: ``station``, ``community`` (a
-    member station id) and ``community_size``.
+    Every station starts alone. In each round all groups that are each other's
+    best partner merge, as long as that raises the modularity: the share of
+    trips inside groups above what the stations' traffic alone predicts. It
+    ends when no merge does. Loops are ignored, equal gains go to the lowest
+    labels. Output: ``station``, ``community`` (its lowest station id) and
+    ``community_size``.
     """
     edges = route_edges(trips).where(F.col("src") != F.col("dst"))
-    undirected = edges.select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "w"
-    ).groupBy("a", "b").agg(F.sum("w").alias("w"))
-    both = undirected.select(F.col("a").alias("node"), F.col("b").alias("nbr"), "w").union(
-        undirected.select(F.col("b").alias("node"), F.col("a").alias("nbr"), "w")
-    )
-    # Association strength: trips between two stations relative to what
-    # their total traffic predicts, so a hub does not absorb every label.
-    strength = both.groupBy("node").agg(F.sum("w").alias("s"))
-    total = F.lit(float(both.agg(F.sum("w")).first()[0] or 1.0))
-    both = (
-        both.join(strength, "node")
-        .join(strength.select(F.col("node").alias("nbr"), F.col("s").alias("s_nbr")), "nbr")
-        .select("node", "nbr", (F.col("w") * total / (F.col("s") * F.col("s_nbr"))).alias("w"))
-        .where(F.col("w") > 1.0)
-    )
-    # A node's neighbours are bounded by the number of stations.
-    strongest = Window.partitionBy("node").orderBy(F.desc("w"), F.asc("nbr"))
-    kept = both.select("*", F.row_number().over(strongest).alias("r")).where(F.col("r") <= ties)
-    both = kept.select("node", "nbr", "w").union(kept.select(F.col("nbr").alias("node"), F.col("node").alias("nbr"), "w"))
-    both = both.groupBy("node", "nbr").agg(F.max("w").alias("w"))
-    both = materialize(both, "community-edges")
-    labels = both.select(F.col("node").alias("station")).distinct().select(
-        "station", F.col("station").alias("label")
-    )
-    for i in range(iterations):
-        votes = both.join(labels.select(F.col("station").alias("nbr"), "label"), "nbr").groupBy("node", "label").agg(
-            F.sum("w").alias("weight")
+    pairs = edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.sum("w").alias("w"))
+    pairs = materialize(pairs, "community-pairs")
+    turned = lambda frame: frame.unionByName(frame.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
+    total = float(pairs.agg(F.sum("w")).first()[0] or 1.0)
+    traffic = materialize(turned(pairs).groupBy("a").agg(F.sum("w").alias("t")), "community-traffic")
+    labels = traffic.select(F.col("a").alias("station"), F.col("a").alias("label"))
+    while True:
+        gain = F.col("w") / total - F.col("t") * F.col("t_b") / (2 * total * total)
+        partners = turned(pairs).join(traffic, "a").join(traffic.select(F.col("a").alias("b"), F.col("t").alias("t_b")), "b")
+        best = partners.withColumn("gain", gain).where("gain > 0").groupBy("a").agg(
+            F.max(F.struct("gain", (-F.least("a", "b")).alias("low"), (-F.greatest("a", "b")).alias("high"))).alias("m")
+        ).select("a", (-F.col("m.low")).alias("low"), (-F.col("m.high")).alias("high"))
+        # Both partners chose the pair: it appears twice.
+        merges = best.groupBy("low", "high").agg(F.count("*").alias("n")).where("n = 2")
+        merges = materialize(merges.select(F.col("high").alias("old"), F.col("low").alias("new")), "community-merges")
+        if merges.isEmpty():
+            break
+        renamed = lambda frame, column: frame.join(merges, F.col(column) == F.col("old"), "left").withColumn(
+            column, F.coalesce("new", column)
+        ).drop("old", "new")
+        merged = renamed(renamed(pairs, "a"), "b").where("a != b")
+        pairs = materialize(
+            merged.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("w").alias("w")),
+            "community-pairs",
         )
-        best = votes.groupBy("node").agg(
-            F.max(F.struct(F.col("weight"), (-F.col("label")).alias("neg"))).alias("b")
-        )
-        labels = best.select(F.col("node").alias("station"), (-F.col("b.neg")).alias("label"))
-        if (i + 1) % steps_per_write == 0:
-            labels = materialize(labels, "community-labels")
+        traffic = materialize(renamed(traffic, "a").groupBy("a").agg(F.sum("t").alias("t")), "community-traffic")
+        labels = materialize(renamed(labels, "label"), "community-labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    return labels.join(sizes, "label").select(
-        "station", F.col("label").alias("community"), "community_size"
-    )
+    return labels.join(sizes, "label").select("station", F.col("label").alias("community"), "community_size")

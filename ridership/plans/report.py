@@ -191,7 +191,7 @@ def usage_report(
     ).withColumn("line", F.when(F.col("rejected"), F.col("line")))
     checked_path = run_folder(spark, "usage-report-checked-lines")
     checked.write.partitionBy("rejected").parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
+    checked = spark.read.schema(checked.schema).parquet(checked_path)
     checked.where(F.col("rejected").cast("boolean")).select(
         "source_file", "line_no", "line", "reason"
     ).write.mode("errorifexists").parquet(quarantine)

@@ -46,17 +46,17 @@ INTEGER_FEED_KEYS: tuple[str, ...] = (
     "ageRange", "idunplug_station", "idplug_station", "travel_time", "user_type",
 )
 
-# Read schema for one feed line. Leaves are strings so that 64 and "64" both
-# survive, and nested objects arrive as their JSON text to be checked apart.
-FEED_LINE_SCHEMA = T.StructType(
+# Read schema for the objects of one feed line. Leaves are strings so that 64
+# and "64" both survive; the departure has to be a real object.
+DATE_OBJECT_SCHEMA = T.StructType([T.StructField("$date", T.StringType())])
+FEED_LINE_SCHEMA = T.ArrayType(T.StructType(
     [T.StructField(name, T.StringType()) for name in (
         "_id", "ageRange", "user_day_code", "idunplug_station", "idplug_station",
-        "travel_time", "user_type", "unplug_hourTime",
+        "travel_time", "user_type",
     )]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
+    + [T.StructField("unplug_hourTime", DATE_OBJECT_SCHEMA)]
+))
 OID_SCHEMA = T.StructType([T.StructField("$oid", T.StringType())])
-DATE_OBJECT_SCHEMA = T.StructType([T.StructField("$date", T.StringType())])
 
 # Columns of a landed line: its file, 1-based line number and raw text.
 LINE_COLUMNS: tuple[str, ...] = ("source_file", "line_no", "line")

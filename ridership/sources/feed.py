@@ -22,15 +22,14 @@ from pyspark.sql import functions as F
 
 from ridership.functions.calendar import date_from_text
 from ridership.schema import (
-    DATE_OBJECT_SCHEMA,
     FEED_LINE_SCHEMA,
     INTEGER_FEED_KEYS,
     OID_SCHEMA,
     PARSED_LINE_COLUMNS,
 )
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def _clean_text(line: Column) -> Column:
@@ -56,10 +55,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "source_file", "line_no", "line",
         F.inline(F.array(F.struct(
             text.alias("_text"),
-            F.from_json(text, FEED_LINE_SCHEMA, _JSON_OPTIONS).alias("_j"),
+            # Inside brackets a second object or any junk on the line shows.
+            F.from_json(F.concat(F.lit("["), text, F.lit("]")), FEED_LINE_SCHEMA, _JSON_OPTIONS).alias("_all"),
         ))),
     )
-    j = F.col("_j")
+    j = F.get("_all", F.lit(0))
     # An explicit null rider code is allowed; a missing key is not.
     has_code_key = F.when(j.getField("user_day_code").isNotNull(), F.lit(True)).otherwise(
         F.coalesce(F.array_contains(F.json_object_keys(F.col("_text")), "user_day_code"), F.lit(False))
@@ -67,14 +67,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     parsed = parsed.select(
         "*",
         F.inline(F.array(F.struct(
-            F.from_json(j.getField("unplug_hourTime"), DATE_OBJECT_SCHEMA).getField("$date").alias("_date_text"),
+            j.getField("unplug_hourTime").getField("$date").alias("_date_text"),
             has_code_key.alias("_has_code_key"),
             F.from_json(j.getField("_id"), OID_SCHEMA).getField("$oid").alias("_oid"),
         ))),
     )
     is_object = (
-        j.isNotNull()
-        & j.getField("_corrupt_record").isNull()
+        F.coalesce(F.size("_all") == 1, F.lit(False))
+        & j.isNotNull()
         & F.col("_text").startswith("{")
         & F.col("_text").endswith("}")
     )
@@ -94,7 +94,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     for key in INTEGER_FEED_KEYS:
         reason = reason.when(j.getField(key).isNull(), F.lit(f"{key} missing or null"))
-    reason = reason.when(j.getField("unplug_hourTime").isNull(), F.lit("unplug_hourTime missing or null"))
+    reason = reason.when(j.getField("unplug_hourTime").isNull(), F.lit("unplug_hourTime not an object, missing or null"))
     reason = reason.when(~has_code_key, F.lit("user_day_code missing"))
     for key in INTEGER_FEED_KEYS:
         reason = reason.when(ints[key].isNull(), F.lit(f"{key} is not an integer"))

@@ -53,16 +53,6 @@ def with_hour(log: DataFrame) -> DataFrame:
     return valid_trips(log, hour_from_text(departure_text()).alias("hour"))
 
 
-def union_trips(*frames: DataFrame) -> DataFrame:
-    """Concatenate trip-shaped frames by column name, keeping every duplicate (UNION ALL)."""
-    if not frames:
-        raise ValueError("union_trips needs at least one frame")
-    out = frames[0].select(*TRIP_COLUMNS)
-    for frame in frames[1:]:
-        out = out.unionByName(frame.select(*TRIP_COLUMNS))
-    return out
-
-
 def union_batches(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Concatenate history rows and parsed feed rows, keeping every duplicate.
 

@@ -102,8 +102,3 @@ def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = raw_file_lines(spark, folder)
     return number_lines(raw)
-
-
-def scan_trip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every trip file in a landing folder (same as :func:`read_trip_files`)."""
-    return read_trip_files(spark, folder)

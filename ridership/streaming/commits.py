@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from ridership.session import broadcast_if_small
 
 COMMIT_SCHEMA = T.StructType([
+    T.StructField("stream", T.StringType()),
     T.StructField("batch", T.LongType()),
     T.StructField("attempt", T.StringType()),
 ])
@@ -36,17 +37,17 @@ def _commits_path(table: str) -> str:
 
 
 def committed_batches(spark: SparkSession, table: str) -> DataFrame:
-    """``(batch, attempt)`` of every committed batch; the first committed attempt wins."""
+    """``(stream, batch, attempt)`` of every committed batch; of several attempts one counts."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).json(_commits_path(table))
     except AnalysisException:
         return spark.createDataFrame([], COMMIT_SCHEMA)
-    return log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return log.groupBy("stream", "batch").agg(F.min("attempt").alias("attempt"))
 
 
-def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    """Whether ``batch_id`` already has a commit record."""
-    return committed_batches(spark, table).where(F.col("batch") == batch_id).limit(1).count() > 0
+def is_committed(spark: SparkSession, table: str, batch_id: int, stream: str = "") -> bool:
+    """Whether batch ``batch_id`` of ``stream`` already has a commit record."""
+    return committed_batches(spark, table).where((F.col("batch") == batch_id) & (F.col("stream") == stream)).limit(1).count() > 0
 
 
 def write_batch(
@@ -54,13 +55,15 @@ def write_batch(
     table: str,
     batch_id: int,
     parts: Mapping[str, tuple[DataFrame, Iterable[str]]],
+    stream: str = "",
 ) -> bool:
     """Write one micro-batch's outputs and commit them; skip a batch already committed.
 
     ``parts`` maps a sub-folder name to ``(rows, partition_columns)``.
-    Returns False when the batch had been committed before.
+    Batches are numbered by each stream (named by its checkpoint), so several
+    streams may write to one table. Returns False when the batch had been committed before.
     """
-    if is_committed(spark, table, batch_id):
+    if is_committed(spark, table, batch_id, stream):
         return False
     attempt = uuid.uuid4().hex
     for part, (rows, partition_by) in parts.items():
@@ -70,7 +73,7 @@ def write_batch(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{table.rstrip('/')}/{part}")
-    record = spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(stream, int(batch_id), attempt)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(_commits_path(table))
     return True
 

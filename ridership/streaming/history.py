@@ -182,7 +182,7 @@ def departure_time(text: Column) -> Column:
     )
 
 
-def windowed_departures(log_stream: DataFrame, lateness: str = "2 days", window: str = "1 hour") -> DataFrame:
+def windowed_departures(log_stream: DataFrame, lateness: str = "35 days", window: str = "1 hour") -> DataFrame:
     """Departures per origin and event-time window; rows later than ``lateness`` are dropped."""
     trips = valid_trips(log_stream, departure_time(departure_text()).alias("event_time")).where(
         F.col("event_time").isNotNull()
@@ -196,7 +196,7 @@ def windowed_departures(log_stream: DataFrame, lateness: str = "2 days", window:
 
 
 def start_windowed_departures(
-    log_stream: DataFrame, path: str, checkpoint: str | None = None, lateness: str = "2 days",
+    log_stream: DataFrame, path: str, checkpoint: str | None = None, lateness: str = "35 days",
     available_now: bool = False, processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Append closed windows to a Parquet sink at ``path``."""

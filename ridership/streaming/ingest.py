@@ -53,12 +53,12 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return file_split_lines(raw)
 
 
-def _ingest_writer(table: str):
+def _ingest_writer(table: str, stream: str):
     """``foreachBatch`` function: number, parse and write one batch of landed lines once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if is_committed(spark, table, batch_id):
+        if is_committed(spark, table, batch_id, stream):
             return
         numbered = number_lines(batch, name=f"ingest-line-blocks-{batch_id}")
         # Parsed once, written twice (trips and rejected lines).
@@ -75,7 +75,7 @@ def _ingest_writer(table: str):
             write_batch(spark, table, batch_id, {
                 TRIPS_PART: (trips, ["year", "month"]),
                 QUARANTINE_PART: (rejected, []),
-            })
+            }, stream)
         finally:
             checked.unpersist()
 
@@ -95,10 +95,11 @@ def start_ingest(
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps watching the folder.
     """
+    checkpoint = checkpoint or f"{table.rstrip('/')}/_checkpoint"
     writer = (
         landing_stream(spark, folder)
-        .writeStream.foreachBatch(_ingest_writer(table))
-        .option("checkpointLocation", checkpoint or f"{table.rstrip('/')}/_checkpoint")
+        .writeStream.foreachBatch(_ingest_writer(table, checkpoint))
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -40,10 +41,10 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(data_root(), "sf0.001")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(data_root(), "odd")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")

@@ -8,14 +8,13 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from ridership.jobs import model
 from ridership.operators.models import duration_examples
 from ridership.sources import history, tables
 
 
-def test_duration_model_beats_median_on_holdout(spark):
-    data_dir = os.path.join(data_root(), "sf0.01")
+def test_duration_model_beats_median_on_holdout(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
     predicted = model.predict_trip_duration(spark, data_dir).toPandas()
     examples = duration_examples(tables.load_trip_log(spark, data_dir)).select("trip_oid", "travel_time_s").toPandas()
     held = examples.trip_oid.str.endswith("0")

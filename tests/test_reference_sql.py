@@ -12,7 +12,6 @@ import ridership.jobs
 from ridership.jobs.reference_sql import reference_sql
 
 from compare import assert_same_rows, duckdb_result
-from conftest import data_root
 
 
 def _job(name):
@@ -29,8 +28,8 @@ SQL = reference_sql()
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, name, folder):
-    data_dir = os.path.join(data_root(), folder)
+def test_job_matches_reference_sql(spark, data_root, name, folder):
+    data_dir = os.path.join(data_root, folder)
     got = _job(name)(spark, data_dir)
     want = duckdb_result(SQL[name], data_dir)
     assert_same_rows(got, want)
