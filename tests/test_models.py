@@ -39,4 +39,5 @@ def test_clusters_assign_every_station_once(spark, small_dir):
     clusters = model.station_clusters_by_hourly_profile(spark, small_dir).toPandas()
     assert clusters.station.is_unique
     assert set(clusters.cluster) <= {0, 1, 2, 3}
-    assert clusters.peak_departure_hour.between(0, 23).all()
+    # A station without departures, or without arrivals, has no peak.
+    assert clusters.peak_departure_hour.dropna().between(0, 23).all()
