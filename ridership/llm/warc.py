@@ -26,7 +26,7 @@ _CAPTURED_AT = "2024-01-01T00:00:00Z"
 
 _RECORDS = (
     "record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, "
-    "payload_digest string, payload binary"
+    "payload_digest string, payload_bytes long, payload binary"
 )
 
 
@@ -126,7 +126,7 @@ def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((
                     bare(headers.get("warc-record-id")), kind, bare(headers.get("warc-concurrent-to")),
                     bare(headers.get("warc-refers-to")), headers.get("warc-target-uri"),
-                    payload_digest(body) if kind == "response" else digest, body,
+                    payload_digest(body) if kind == "response" else digest, len(body), body,
                 ))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORDS.split(", ")])
 
@@ -136,8 +136,8 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
     capture_id, record_type (response or revisit), refers_to (the capture that
     a revisit repeats), target_uri, payload_digest (computed for responses, as
-    declared for revisits), payload, request and metadata. The last two are null
-    where an archive lacks them.
+    declared for revisits), payload_bytes, payload, request and metadata. The last
+    two are null where an archive lacks them.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     records = materialize(files.mapInPandas(_read_files, _RECORDS), "warc-records")
@@ -152,12 +152,12 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 def capture_inventory(captures: DataFrame) -> DataFrame:
     """What each capture is: page_id, payload_bytes, payload_digest, record_type, refers_to (a page_id).
 
-    A revisit has the size of the payload it stands for.
+    A revisit has the size of the payload it stands for. Payloads are not moved.
     """
     page_id = F.regexp_extract("metadata", r"page_id: (-?\d+)", 1).try_cast("long")
     rows = captures.select(
         "capture_id", page_id.alias("page_id"), "record_type", "refers_to", "payload_digest",
-        F.octet_length("payload").cast("long").alias("bytes"),
+        F.col("payload_bytes").alias("bytes"),
     )
     originals = rows.where("record_type = 'response'").select(
         F.col("capture_id").alias("refers_to"), F.col("page_id").alias("original"), F.col("bytes").alias("full_bytes")
