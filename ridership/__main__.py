@@ -52,10 +52,10 @@ def main(argv: list[str] | None = None) -> int:
         check_season(args.season)
         stations = station_list(args.stations)
         spark = SparkSession.builder.appName("ridership-report").getOrCreate()
-        from ridership.plans.report import usage_report
+        from ridership.plans.report import usage_report, with_group_labels
 
         report = usage_report(spark, args.folder, stations, args.season, args.output, args.quarantine)
-        report.orderBy("section", "group_key").show(200, truncate=False)
+        with_group_labels(report).orderBy("section", "group_key").show(200, truncate=False)
         return 0
     spark = SparkSession.builder.appName("ridership-ingest").getOrCreate()
     from ridership.streaming.ingest import start_ingest

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ridership.functions import calendar, labels
 from ridership.operators import aggregates, scope
-from ridership.plans import legacy
+from ridership.plans import legacy, refresh
 from ridership.plans import report as report_plan
+from ridership.session import run_folder
 from ridership.sources import feed, history, lines, tables
 
 
@@ -226,6 +227,23 @@ def mean_duration_by_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- whole reports --------------------------------------------------------
 
+def printed_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage report over landed lines, every code spelled out."""
+    return report_plan.with_group_labels(report_plan.report_from_lines(scan_trip_files(spark, data_dir)))
+
+
+def usage_report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines that the usage report writes beside the report."""
+    landed, path = scan_trip_files(spark, data_dir), run_folder(spark, "rejected-lines")
+    report_plan.report_from_lines(landed, quarantine=path)
+    return spark.read.schema("source_file string, line_no long, line string, reason string").parquet(path)
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's whole run: merge the landed lines into the history and report on current trips."""
+    return refresh.monthly_refresh(tables.load_trip_log(spark, data_dir), scan_trip_files(spark, data_dir))
+
+
 def usage_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage report over the typed trip history, written as a table."""
     return report_plan.usage_report_history(tables.load_trip_log(spark, data_dir))

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.functions.calendar import season as season_of
+from ridership.functions.calendar import weekday_name
+from ridership.functions.labels import age_range_label, user_type_label
 from ridership.operators.districts import normalized_district, station_districts
 from ridership.operators.scope import scope_condition
 from ridership.operators.sections import aggregate_sections, report_sections, section_rows
@@ -32,6 +34,7 @@ from ridership.sources.feed import check_lines
 from ridership.sources.lines import read_trip_files
 
 REPORT_COLUMNS = ("section", "group_key", "station", "trips", "value")
+QUARANTINE_COLUMNS = ("source_file", "line_no", "line", "reason")
 _MONTHLY = "trips_by_month"
 
 
@@ -162,6 +165,35 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
+def with_group_labels(report: DataFrame) -> DataFrame:
+    """The report with ``group_label``, which spells out each weekday, user type, age or month code."""
+    section, key = F.col("section"), F.col("group_key")
+    label = (
+        F.when(section.endswith("_weekday"), weekday_name(key))
+        .when(section.endswith("_user_type"), user_type_label(key))
+        .when(section.endswith("_age"), age_range_label(key))
+        .when(section == _MONTHLY, key.cast("string"))
+    )
+    return report.select("section", "group_key", label.alias("group_label"), "station", "trips", "value")
+
+
+def valid_lines(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Valid trips of landed lines; rejected lines are written to ``quarantine`` with a reason.
+
+    One pass over the text: trips and rejected lines land in one table split
+    by ``rejected``; only rejected lines keep their raw text.
+    """
+    spark = lines.sparkSession
+    checked = check_lines(lines).select(
+        "*", F.col("reason").isNotNull().alias("rejected")
+    ).withColumn("line", F.when(F.col("rejected"), F.col("line")))
+    path = run_folder(spark, "checked-lines")
+    checked.write.partitionBy("rejected").parquet(path)
+    checked = spark.read.schema(checked.schema).parquet(path)
+    checked.where("rejected").select(*QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(quarantine)
+    return checked.where("NOT rejected")
+
+
 def usage_report(
     spark: SparkSession,
     folder: str,
@@ -181,23 +213,25 @@ def usage_report(
     is read. Output paths default to new folders under the shared folder.
     """
     check_season(season)
-    output = output or run_folder(spark, "usage-report")
-    quarantine = quarantine or run_folder(spark, "usage-report-quarantine")
     lines = read_trip_files(spark, folder)
-    # One pass over the text: valid trips and rejected lines land in one
-    # table split by ``rejected``; only rejected lines keep their raw text.
-    checked = check_lines(lines).select(
-        "*", F.col("reason").isNotNull().alias("rejected")
-    ).withColumn("line", F.when(F.col("rejected"), F.col("line")))
-    checked_path = run_folder(spark, "usage-report-checked-lines")
-    checked.write.partitionBy("rejected").parquet(checked_path)
-    checked = spark.read.schema(checked.schema).parquet(checked_path)
-    checked.where(F.col("rejected").cast("boolean")).select(
-        "source_file", "line_no", "line", "reason"
-    ).write.mode("errorifexists").parquet(quarantine)
-    trips = checked.where(~F.col("rejected").cast("boolean"))
+    return report_from_lines(lines, stations, season, output, quarantine, min_stations, assume_year)
+
+
+def report_from_lines(
+    lines: DataFrame,
+    stations: Iterable[int] | None = DEFAULT_DISTRICT,
+    season: str | None = None,
+    output: str | None = None,
+    quarantine: str | None = None,
+    min_stations: int = 1,
+    assume_year: int | None = None,
+) -> DataFrame:
+    """:func:`usage_report` over lines that are already in a table."""
+    check_season(season)
+    spark = lines.sparkSession
+    trips = valid_lines(lines, quarantine or run_folder(spark, "usage-report-quarantine"))
     report = report_from_trips(trips, stations, season, min_stations, assume_year)
-    return write_table(report, output)
+    return write_table(report, output or run_folder(spark, "usage-report"))
 
 
 def usage_report_history(

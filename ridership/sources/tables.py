@@ -19,6 +19,11 @@ def load_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "trip_lines")
 
 
+def load_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The docks' own ride log, with exact times."""
+    return _table(spark, data_dir, "rides")
+
+
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station master."""
     return _table(spark, data_dir, "stations")

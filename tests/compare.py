@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("trip_log", "trip_lines", "stations")
+TABLES = ("trip_log", "trip_lines", "stations", "rides")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
