@@ -52,7 +52,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     # The schema is known, so reading back needs no footer inference.
     return spark.read.schema(df.schema).parquet(path)
 
