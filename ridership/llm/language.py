@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridership.session import broadcast_if_small
+
 BUCKETS = 1 << 14
 LONGEST_GRAM = 3
 # Each language is learned from about this many documents, or all if it has fewer.
@@ -54,7 +56,10 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     holds about ``TRAINING_DOCUMENTS`` of each language.
     """
     known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    shares = known.groupBy("lang").agg((F.lit(TRAINING_DOCUMENTS) / F.count("*")).alias("share"))
+    # A row per language, as the model has a column for each; texts are not dealt by language.
+    sizes = known.groupBy("lang").count().collect()
+    shares = [(r["lang"], TRAINING_DOCUMENTS / r["count"]) for r in sizes]
+    shares = broadcast_if_small(docs.sparkSession.createDataFrame(shares, "lang string, share double"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) / 1_000_000
     sample = known.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
     grams = sample.mapInPandas(_count_grams, "lang string, bucket long, n long")
