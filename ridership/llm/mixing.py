@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridership.llm.common import SPACED_WORD, map_groups, text_key
-from ridership.session import materialize
+from ridership.session import broadcast_if_small, materialize
 
 MAX_REPEATS = 3
 BUCKET_DOCUMENTS = 20_000
@@ -143,7 +143,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     totals.sort(key=lambda r: (r.source is None, (r.source or "").encode("utf-8", "surrogatepass")))
     targets = source_targets([r["size"] for r in totals])
     table = [(r.source, i, r["size"], t, -(-r["n"] // KEPT_BACK)) for i, (r, t) in enumerate(zip(totals, targets))]
-    sources = docs.sparkSession.createDataFrame(table, "name string, source_no int, source_size long, target double, one_in long")
+    columns = "name string, source_no int, source_size long, target double, one_in long"
+    sources = broadcast_if_small(docs.sparkSession.createDataFrame(table, columns))
     buckets = max(1, -(-sum(r["n"] for r in totals) // BUCKET_DOCUMENTS))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     planned = rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
