@@ -38,4 +38,4 @@ def test_printed_report_spells_codes_out(spark):
     labels = {(r.section, r.group_key): r.group_label for r in printed}
     assert labels["top_origin_by_weekday", 2] == "Miércoles"
     assert labels["trips_by_user_type", 1] == "annual pass"
-    assert labels["mean_duration_by_age", 6] == "66+"
+    assert labels["top_origin_by_age", 6] == "66+"
