@@ -19,8 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A-Z and nothing else."""
-    return F.translate(text, UPPER, UPPER.lower())
+    """Lower-case A-Z and nothing else; all-ASCII texts take the faster built-in."""
+    only_ascii = F.length(text) == F.octet_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
 def fold(row_id: Column, folds: int) -> Column:

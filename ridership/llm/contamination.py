@@ -27,6 +27,8 @@ GRAM = 5
 
 # Words are digits, a-z and everything beyond ASCII; this is what lies between.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same for a text that is not lower-cased.
+BETWEEN_CASED_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # A kept value holds a gram's hash in its upper bits and its position below.
 POSITION_BITS = 28
@@ -43,6 +45,12 @@ def words_of(text: Column) -> Column:
     return F.array_remove(words, "")
 
 
+def count_words(text: Column) -> Column:
+    """How many words ``words_of`` finds, without lower-casing the text."""
+    words = F.split(F.coalesce(text, F.lit("")), BETWEEN_CASED_WORDS, -1)
+    return F.size(F.array_remove(words, "")).cast("long")
+
+
 def _overlay(run: Column, later: Column, offset: int, combine: Callable[[Column, Column], Column]) -> Column:
     """Combine each element with the one ``offset`` places on in another array."""
     size = F.greatest(F.size(later) - offset, F.lit(0))
@@ -190,7 +198,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     counted = docs.select(
         "doc_id",
         text_key(F.col("text")).alias("text_key"),
-        F.size(words_of(F.col("text"))).cast("long").alias("n_words"),
+        count_words(F.col("text")).alias("n_words"),
     ).alias("d")
     same_row = F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("d.text_key") == F.col("h.text_key"))
     n_hit = F.coalesce("h.hit", F.lit(0)).cast("long")
