@@ -22,10 +22,13 @@ from ridership.session import materialize
 
 SYMBOLS = 1_500
 BROADCAST_WORDS = 1 << 18
-# Share of the training documents that the recurrent weights are trained on, and
-# the number of tasks that train side by side before their weights are averaged.
-TRAINED_SHARE = 0.05
-TRAINERS = 6
+# The training documents are dealt to rounds. In each, trainers learn side by side from
+# about so many tokens each, so their number grows with the data; then they are averaged.
+ROUNDS = 4
+TRAINER_TOKENS = 1_000_000
+LEARNING_RATE = 0.1
+# Weights that are averaged together.
+SLICE = 1 << 14
 SMOOTHING = 0.1
 TOGETHER = 1_024
 
@@ -65,30 +68,47 @@ class _Vocabulary:
         return np.where(there, self.symbol[at], self.rare) if len(self.words) else np.full(len(at), self.rare)
 
 
-def _train(sample: DataFrame, vocabulary: _Vocabulary) -> RecurrentModel:
-    shared = sample.sparkSession.sparkContext.broadcast(vocabulary)
+def _train(words: DataFrame, vocabulary: _Vocabulary, tokens: int) -> RecurrentModel:
+    """Weights learned from every row of ``words`` (doc_id, words), each in one round."""
+    context = words.sparkSession.sparkContext
+    shared = context.broadcast(vocabulary)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def in_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        model, tokens = RecurrentModel(known.symbol_counts), 0
         for batch in batches:
-            if len(batch):
-                stream = np.concatenate([np.append(known.symbols(*known.find(w)), known.end) for w in batch["words"]])
-                model.train(stream)
-                tokens += len(stream)
-        if tokens:
-            names = list(model.weights)
-            yield pd.DataFrame({"name": names, "n": tokens, "values": [model.weights[k].tobytes() for k in names]})
-
-    learned = sample.repartition(TRAINERS).mapInPandas(run, "name string, n long, values binary").toPandas()
-    start = RecurrentModel(vocabulary.symbol_counts)
-    if not len(learned):
-        return start
-    weights = {}
-    for name, rows in learned.groupby("name"):
-        parts = np.stack([np.frombuffer(v, np.float32) for v in rows["values"]])
-        weights[name] = np.average(parts, axis=0, weights=rows["n"]).astype(np.float32).reshape(start.weights[name].shape)
-    return RecurrentModel(vocabulary.symbol_counts, weights)
+            texts = [np.append(known.symbols(*known.find(w)), known.end).astype(np.int32) for w in batch["words"]]
+            yield pd.DataFrame({"round": batch["round"], "symbols": texts})
+
+    dealt = words.select(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(ROUNDS)).cast("int").alias("round"), "words")
+    texts = materialize(dealt.mapInPandas(in_symbols, "round int, symbols array<int>"), "training-symbols")
+    trainers = max(1, round(tokens / ROUNDS / TRAINER_TOKENS))
+    model = RecurrentModel(vocabulary.symbol_counts)
+    for done in range(ROUNDS):
+        start = context.broadcast(model.weights)
+
+        def learn(batches: Iterator[pd.DataFrame], rate: float = LEARNING_RATE / (1 + done)) -> Iterator[pd.DataFrame]:
+            read = [text for batch in batches for text in batch["symbols"]]
+            if read:
+                learner = RecurrentModel(shared.value.symbol_counts, {k: v.copy() for k, v in start.value.items()})
+                stream = np.concatenate(read)
+                learner.train(stream, rate)
+                change = np.concatenate([(learner.weights[k] - v).ravel() for k, v in start.value.items()]).astype(np.float16)
+                parts = [change[at: at + SLICE].tobytes() for at in range(0, len(change), SLICE)]
+                yield pd.DataFrame({"part": range(len(parts)), "n": len(stream), "change": parts})
+
+        def averaged(rows: pd.DataFrame) -> pd.DataFrame:
+            total = sum(n * np.frombuffer(c, np.float16).astype(np.float64) for n, c in zip(rows["n"], rows["change"]))
+            return pd.DataFrame({"part": rows["part"].iloc[:1], "change": [(total / rows["n"].sum()).astype(np.float32).tobytes()]})
+
+        learned = texts.where(F.col("round") == done).select("symbols").repartition(trainers)
+        learned = learned.mapInPandas(learn, "part int, n long, change binary")
+        parts = learned.groupBy("part").applyInPandas(averaged, "part int, change binary").toPandas().sort_values("part")
+        if len(parts):
+            change, at = np.frombuffer(b"".join(parts["change"]), np.float32), 0
+            for name, old in model.weights.items():
+                model.weights[name] = old + change[at: at + old.size].reshape(old.shape)
+                at += old.size
+    return model
 
 
 def score_documents(docs: DataFrame, training_docs: DataFrame) -> DataFrame:
@@ -107,8 +127,7 @@ def score_documents(docs: DataFrame, training_docs: DataFrame) -> DataFrame:
     table = counts.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS).toPandas()
     tokens, distinct = totals["n"] + documents, totals["words"] + (documents > 0)
     vocabulary = _Vocabulary(table["word"].to_numpy(np.int64), table["n"].to_numpy(np.int64), documents, tokens, distinct)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("trained")), F.lit(1_000_000)) / 1_000_000
-    model = _train(words.where(draw < TRAINED_SHARE).select("words"), vocabulary)
+    model = _train(words, vocabulary, tokens)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

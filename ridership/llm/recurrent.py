@@ -10,8 +10,11 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 24
-CLASSES = 24
+CLASSES = 96
 WINDOW = 16
+# Rows of text that are learned side by side, at most, and steps a stream is to give at least.
+ROWS = 128
+STEPS = 100
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -33,24 +36,30 @@ def classes_of(counts: np.ndarray) -> np.ndarray:
 
 
 class RecurrentModel:
-    """Weights by name, and what runs on them. Symbols are numbers from 0."""
+    """Weights by name, and what runs on them. Symbols are numbers from 0.
+
+    The output weights of a class lie side by side, so a class is a slice of them.
+    """
 
     def __init__(self, counts: np.ndarray, weights: dict[str, np.ndarray] | None = None):
-        self.symbol_class = classes_of(counts)
-        self.members = [np.flatnonzero(self.symbol_class == c) for c in range(self.symbol_class.max() + 1)]
-        self.weights = weights or self._start(np.maximum(counts, 0.5))
+        classes = classes_of(counts)
+        order = np.argsort(classes, kind="stable")
+        self.place = np.empty(len(counts), np.int64)
+        self.place[order] = np.arange(len(counts))
+        self.edges = np.searchsorted(classes[order], np.arange(classes.max() + 2))
+        self.weights = weights or self._start(np.maximum(counts[order], 0.5))
 
     def _start(self, counts: np.ndarray) -> dict[str, np.ndarray]:
         rng = np.random.default_rng(7)
-        mass = np.array([counts[m].sum() for m in self.members])
+        mass = np.add.reduceat(counts, self.edges[:-1])
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
         return {
             "input": draw(len(counts), 3 * HIDDEN),
             "state": draw(HIDDEN, 3 * HIDDEN),
-            "class": np.zeros((HIDDEN, len(mass)), np.float32),
+            "class": np.zeros((len(mass), HIDDEN), np.float32),
             "class_bias": np.log(mass / mass.sum()).astype(np.float32),
-            "symbol": np.zeros((HIDDEN, len(counts)), np.float32),
-            "symbol_bias": np.log(counts / mass[self.symbol_class]).astype(np.float32),
+            "symbol": np.zeros((len(counts), HIDDEN), np.float32),
+            "symbol_bias": np.log(counts / np.repeat(mass, np.diff(self.edges))).astype(np.float32),
         }
 
     def step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
@@ -60,78 +69,91 @@ class RecurrentModel:
         keep, use = gates[:, :HIDDEN], gates[:, HIDDEN:]
         past = carried[:, 2 * HIDDEN:]
         new = np.tanh(given[:, 2 * HIDDEN:] + use * past)
-        return new + keep * (state - new), (symbols, state, keep, use, past, new)
+        return new + keep * (state - new), (state, keep, use, past, new)
+
+    def _by_class(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+        """Rows in the order of their classes, their places and classes, and the slices of rows and weights."""
+        places = self.place[symbols]
+        order = np.argsort(places, kind="stable")
+        places = places[order]
+        cuts = np.searchsorted(places, self.edges)
+        parts = [(slice(a, b), slice(c, d)) for a, b, c, d in zip(cuts, cuts[1:], self.edges, self.edges[1:]) if b > a]
+        return order, places, np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)), parts
 
     def log_probabilities(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural log-probability of each symbol after its state."""
-        w, classes = self.weights, self.symbol_class[symbols]
-        out = _log_softmax(states @ w["class"] + w["class_bias"])[np.arange(len(symbols)), classes].astype(np.float64)
-        order = np.argsort(classes, kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(len(self.members) + 1))
-        for members, a, b in zip(self.members, edges, edges[1:]):
-            if b > a and len(members) > 1:
-                rows = order[a:b]
-                own = _log_softmax(states[rows] @ w["symbol"][:, members] + w["symbol_bias"][members])
-                out[rows] += own[np.arange(len(rows)), np.searchsorted(members, symbols[rows])]
+        w = self.weights
+        order, places, classes, parts = self._by_class(symbols)
+        states = states[order]
+        found = _log_softmax(states @ w["class"].T + w["class_bias"])[np.arange(len(symbols)), classes].astype(np.float64)
+        for rows, members in parts:
+            if members.stop - members.start > 1:
+                own = _log_softmax(states[rows] @ w["symbol"][members].T + w["symbol_bias"][members])
+                found[rows] += own[np.arange(len(own)), places[rows] - members.start]
+        out = np.empty(len(symbols))
+        out[order] = found
         return out
 
-    def _output_gradients(self, states: np.ndarray, symbols: np.ndarray, into: dict) -> np.ndarray:
-        w, classes = self.weights, self.symbol_class[symbols]
-
-        def layer(rows, logits, right, weight, bias, columns):
-            error = np.exp(_log_softmax(logits))
-            error[np.arange(len(rows)), right] -= 1
-            into[weight][:, columns] += states[rows].T @ error
-            into[bias][columns] += error.sum(axis=0)
-            return error @ w[weight][:, columns].T
-
-        everything = np.arange(len(symbols))
-        back = layer(everything, states @ w["class"] + w["class_bias"], classes, "class", "class_bias", slice(None))
-        for c in np.unique(classes):
-            members, rows = self.members[c], np.flatnonzero(classes == c)
-            logits = states[rows] @ w["symbol"][:, members] + w["symbol_bias"][members]
-            right = np.searchsorted(members, symbols[rows])
-            back[rows] += layer(rows, logits, right, "symbol", "symbol_bias", members)
-        return back
-
-    def train(self, stream: np.ndarray, rows: int = 32, rate: float = 0.01) -> None:
+    def train(self, stream: np.ndarray, rate: float = 0.05) -> None:
         """One pass over a stream of symbols, cut into parallel rows.
 
         Gradients go back through ``WINDOW`` symbols; the state is carried on.
+        Every weight's steps shrink with the gradients it has had, so rare
+        symbols, whose weights are seldom touched, still learn.
         """
-        rows = max(1, min(rows, len(stream) // (WINDOW + 1)))
+        rows = max(1, min(ROWS, len(stream) // (WINDOW * STEPS)))
         text = stream[: len(stream) // rows * rows].reshape(rows, -1)
         state = np.zeros((rows, HIDDEN), np.float32)
-        first = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for n, start in enumerate(range(0, text.shape[1] - 1, WINDOW), 1):
+        past_squares = {k: np.full_like(v, 1e-8) for k, v in self.weights.items()}
+
+        def adjust(name: str, at: slice | np.ndarray, gradient: np.ndarray) -> None:
+            squares = past_squares[name][at] + gradient * gradient
+            past_squares[name][at] = squares
+            self.weights[name][at] -= rate * gradient / np.sqrt(squares)
+
+        def learn_output(states: np.ndarray, right: np.ndarray, layer: str, members: slice) -> np.ndarray:
+            weights = self.weights[layer][members]
+            error = np.exp(_log_softmax(states @ weights.T + self.weights[layer + "_bias"][members]))
+            error[np.arange(len(right)), right] -= 1
+            back = error @ weights
+            error /= window[:, 1:].size
+            adjust(layer, members, error.T @ states)
+            adjust(layer + "_bias", members, error.sum(axis=0))
+            return back
+
+        for start in range(0, text.shape[1] - 1, WINDOW):
             window = text[:, start: start + WINDOW + 1]
             trail, states = [], []
             for t in range(window.shape[1] - 1):
                 state, seen = self.step(window[:, t], state)
                 trail.append(seen)
                 states.append(state)
-            grads = {k: np.zeros_like(v) for k, v in self.weights.items()}
-            back = self._output_gradients(np.concatenate(states), window[:, 1:].T.ravel(), grads)
-            back = back.reshape(len(states), rows, HIDDEN)
+            order, places, classes, parts = self._by_class(window[:, 1:].T.ravel())
+            ordered = np.concatenate(states)[order]
+            errors = learn_output(ordered, classes, "class", slice(None))
+            for some, members in parts:
+                if members.stop - members.start > 1:
+                    errors[some] += learn_output(ordered[some], places[some] - members.start, "symbol", members)
+            back = np.empty_like(errors)
+            back[order] = errors
+            back = back.reshape(len(states), rows, HIDDEN) / window[:, 1:].size
             later = np.zeros_like(state)
+            given, carried = [], []
             for t in range(len(states) - 1, -1, -1):
-                symbols, before, keep, use, past, new = trail[t]
+                before, keep, use, past, new = trail[t]
                 d = back[t] + later
                 d_new = d * (1 - keep) * (1 - new * new)
                 d_keep = d * (before - new) * keep * (1 - keep)
                 d_use = d_new * past * use * (1 - use)
-                given = np.concatenate([d_keep, d_use, d_new], axis=1)
-                carried = np.concatenate([d_keep, d_use, d_new * use], axis=1)
-                np.add.at(grads["input"], symbols, given)
-                grads["state"] += before.T @ carried
-                later = d * keep + carried @ self.weights["state"].T
-            for k, g in grads.items():
-                g /= window[:, 1:].size
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                scale = rate / (1 + n / 2000) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n)
-                self.weights[k] -= scale * first[k] / (np.sqrt(second[k]) + 1e-6)
+                given.append(np.concatenate([d_keep, d_use, d_new], axis=1))
+                carried.append(np.concatenate([d_keep, d_use, d_new * use], axis=1))
+                later = d * keep + carried[-1] @ self.weights["state"].T
+            befores = np.concatenate([seen[0] for seen in reversed(trail)])
+            adjust("state", slice(None), befores.T @ np.concatenate(carried))
+            read = window[:, :-1].T[::-1].ravel()
+            order = np.argsort(read, kind="stable")
+            symbols, firsts = np.unique(read[order], return_index=True)
+            adjust("input", symbols, np.add.reduceat(np.concatenate(given)[order], firsts, axis=0))
 
     def score(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """Natural log-probability of each whole text, which starts after an ``end`` symbol.

@@ -73,6 +73,14 @@ def test_likelihood_counts_and_base(texts):
         assert row.base_score == pytest.approx(want) and row.score < 0
 
 
+def test_likelihood_learns_from_all_training_texts(spark):
+    # Made-up texts that run through the same words in a fixed order.
+    rows = [(i, " ".join(f"w{(i + k) % 12}" for k in range(60))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = score_documents(docs, docs.where("doc_id >= 20")).where("doc_id < 20").collect()
+    assert all(r.score > 0.5 * r.base_score for r in scored)
+
+
 def test_recurrent_model_learns_order():
     stream = np.tile([0, 1, 2, 3], 3_000)
     model = RecurrentModel(np.bincount(stream).astype(float))
