@@ -20,7 +20,7 @@ from ridership.llm.common import ascii_lower
 from ridership.llm.recurrent import RecurrentModel
 from ridership.session import materialize
 
-SYMBOLS = 1_500
+SYMBOLS = 20_000
 BROADCAST_WORDS = 1 << 18
 # The training documents are dealt to rounds. In each, trainers learn side by side from
 # about so many tokens each, so their number grows with the data; then they are averaged.

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridership.llm.language import fit_languages, identify_language
-from ridership.llm.likelihood import score_documents
+from ridership.llm.likelihood import _Vocabulary, score_documents
 from ridership.llm.recurrent import RecurrentModel
 from ridership.llm.toxicity import score_toxicity
 
@@ -81,6 +81,12 @@ def test_likelihood_learns_from_all_training_texts(spark):
     assert all(r.score > 0.5 * r.base_score for r in scored)
 
 
+def test_less_common_words_are_symbols_too():
+    words = np.arange(30_000)
+    vocabulary = _Vocabulary(words, 40_000 - words, 10, int((40_000 - words).sum()) + 10, 30_001)
+    assert len(set(vocabulary.symbols(*vocabulary.find(words[:20_000])))) == 20_000
+
+
 def test_recurrent_model_learns_order():
     stream = np.tile([0, 1, 2, 3], 3_000)
     model = RecurrentModel(np.bincount(stream).astype(float))
