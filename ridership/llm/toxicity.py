@@ -114,8 +114,9 @@ def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text, toxic and part (0 to 1) of a bounded sample of the labelled documents.
+    """Text, toxic, part (0 to 1) and weight of a bounded sample of the labelled documents.
 
+    The weight is how many labelled documents of its class a row stands for.
     A document labelled both ways counts as toxic; null labels are left out.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -123,8 +124,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     draw = lambda what: F.pmod(F.xxhash64("doc_id", F.lit(what)), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("toxic") == 1, TRAINING_DOCUMENTS / counts.get(1, 1)).otherwise(TRAINING_DOCUMENTS / counts.get(0, 1))
-    chosen = known.where(draw("chosen") < share).select("doc_id", "toxic", draw("part").alias("part"))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "part")
+    weight = F.greatest(1 / share, F.lit(1.0)).alias("weight")
+    chosen = known.where(draw("chosen") < share).select("doc_id", "toxic", draw("part").alias("part"), weight)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "part", "weight")
 
 
 def score_toxicity(docs: DataFrame, training_docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -143,16 +145,15 @@ def score_toxicity(docs: DataFrame, training_docs: DataFrame, labels: DataFrame)
         constant = float(classes[0]) if classes else 0.0
         return kept.withColumns({"score": F.lit(constant), "predicted": F.lit(int(constant))})
     lexicon = _learn_lexicon(sample.where("part < 0.5"))
-    rows = _with_features(sample.where("part >= 0.5"), lexicon).select("toxic", "part", "_features")
+    rows = _with_features(sample.where("part >= 0.5"), lexicon).select("toxic", "part", "weight", "_features")
     rows = materialize(rows, "toxicity-features").withColumn("_vector", array_to_vector("_features"))
     trees = GBTClassifier(
-        featuresCol="_vector", labelCol="toxic", predictionCol="_class", maxIter=12, maxDepth=3, seed=1
+        featuresCol="_vector", labelCol="toxic", predictionCol="_class", weightCol="weight", maxIter=12, maxDepth=3, seed=1
     )
     trees = trees.setRawPredictionCol("_margin").setProbabilityCol("_chance").fit(rows.where("part < 0.8"))
     judge = lambda frame: trees.transform(frame).withColumn("_raw", vector_to_array("_chance")[1])
-    calibration = IsotonicRegression(featuresCol="_raw", labelCol="toxic", predictionCol="_score").fit(
-        judge(rows.where("part >= 0.8"))
-    )
+    calibration = IsotonicRegression(featuresCol="_raw", labelCol="toxic", predictionCol="_score", weightCol="weight")
+    calibration = calibration.fit(judge(rows.where("part >= 0.8")))
     scored = _with_features(kept, lexicon).withColumn("_vector", array_to_vector("_features"))
     score = F.least(F.greatest(F.col("_score"), F.lit(0.0)), F.lit(1.0))
     return calibration.transform(judge(scored)).select(

@@ -60,6 +60,14 @@ def test_toxicity_of_held_out_texts(texts, spark):
     assert len(scored) == len(rows) + len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_toxicity_keeps_the_share_of_toxic_documents(spark, monkeypatch):
+    monkeypatch.setattr("ridership.llm.toxicity.TRAINING_DOCUMENTS", 150)
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, made_up("en", rng, 20)) for i in range(2_000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    assert score_toxicity(docs, docs, labels).agg(F.avg("score")).first()[0] < 0.25
+
+
 def test_likelihood_counts_and_base(texts):
     rows = {r.doc_id: r for r in score_documents(texts, texts.where("doc_id < 200")).collect()}
     source = {r.doc_id: r.text for r in texts.collect()}
