@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ridership.llm.common import fold, read_table
 from ridership.llm.contamination import contamination
+from ridership.llm.filters import filter_interactions
 from ridership.llm.jaccard import similar_documents
 from ridership.llm.language import fit_languages, identify_language
 from ridership.llm.likelihood import score_documents
 from ridership.llm.mixing import mix_sources
 from ridership.llm.passages import remove_repeated_passages
+from ridership.llm.personal import personal_data_digests
 from ridership.llm.topk import quantised, top_k
 from ridership.llm.toxicity import score_toxicity
 from ridership.llm.warc import capture_inventory, read_captures, write_warc
@@ -74,3 +76,13 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that earlier documents have."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_sentences", "n_removed", "text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data_digests(read_table(spark, data_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    return filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
