@@ -117,9 +117,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Text, toxic, part (0 to 1) and weight of a bounded sample of the labelled documents.
 
     The weight is how many labelled documents of its class a row stands for.
-    A document labelled both ways counts as toxic; null labels are left out.
+    A document labelled both ways counts as toxic; null labels are left out, and
+    so are labels of other documents, which must not even be counted.
     """
-    known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
+    known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     draw = lambda what: F.pmod(F.xxhash64("doc_id", F.lit(what)), F.lit(1_000_000)) / 1_000_000
