@@ -23,7 +23,7 @@ LONGEST_GRAM = 3
 TRAINING_DOCUMENTS = 3_000
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD = re.compile(r"[^\W\d_]+")
 _PRIMES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -38,6 +38,11 @@ def gram_buckets(text: str) -> np.ndarray:
     return np.concatenate(found).astype(np.int64)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs such as superscript digits are none."""
+    return any(c.isalpha() for word in _WORD.finditer(text) for c in word[0])
+
+
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -83,7 +88,7 @@ def identify_language(docs: DataFrame, names: list[str], log_probabilities: np.n
         names, matrix = model.value
         out = []
         for text in texts:
-            if not names or text is None or not _LETTER.search(text):
+            if not names or text is None or not has_letter(text):
                 out.append((UNDETERMINED, 0.0))
                 continue
             total = matrix[gram_buckets(text)].sum(axis=0, dtype=np.float64)

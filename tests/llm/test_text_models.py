@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridership.llm.language import fit_languages, identify_language
+from ridership.llm.language import fit_languages, has_letter, identify_language
 from ridership.llm.likelihood import _Vocabulary, score_documents
 from ridership.llm.recurrent import RecurrentModel
 from ridership.llm.toxicity import score_toxicity
@@ -60,6 +60,21 @@ def test_toxicity_of_held_out_texts(texts, spark):
     assert len(scored) == len(rows) + len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_labels_of_held_out_texts_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr("ridership.llm.toxicity.TRAINING_DOCUMENTS", 60)
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, made_up("en", rng, 20) + " grumbold" * (i % 3 == 0)) for i in range(600)], "doc_id long, text string")
+    training, other = docs.where("doc_id % 5 > 0"), (F.col("doc_id") % 5 == 0).cast("int")
+    right = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    flipped = right.withColumn("toxic", F.abs(F.col("toxic") - other))
+    scores = [sorted((r.doc_id, r.score) for r in score_toxicity(docs, training, labels).collect()) for labels in (right, flipped)]
+    assert scores[0] == scores[1]
+
+
+def test_signs_are_no_letters():
+    assert [has_letter(t) for t in ("25² ½", "²x", "東", "", "_1")] == [False, True, True, False, False]
+
+
 def test_toxicity_keeps_the_share_of_toxic_documents(spark, monkeypatch):
     monkeypatch.setattr("ridership.llm.toxicity.TRAINING_DOCUMENTS", 150)
     rng = random.Random(6)
