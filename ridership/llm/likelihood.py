@@ -124,7 +124,9 @@ def score_documents(docs: DataFrame, training_docs: DataFrame) -> DataFrame:
     counts = materialize(counted.where(F.col("word").isNotNull()), "word-counts")
     documents = training_docs.count()
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    table = counts.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS).toPandas()
+    # Written first: collecting a limited table would fetch as many rows from every partition.
+    table = materialize(counts.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS), "common-words").toPandas()
+    table = table.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     tokens, distinct = totals["n"] + documents, totals["words"] + (documents > 0)
     vocabulary = _Vocabulary(table["word"].to_numpy(np.int64), table["n"].to_numpy(np.int64), documents, tokens, distinct)
     model = _train(words, vocabulary, tokens)

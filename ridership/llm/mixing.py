@@ -135,7 +135,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     the rows alone.
 
     Sources go by code point, null last as a source of its own. Null and empty
-    texts have size 0. Repeated rows are decided as one and share the decision.
+    texts have size 0. Repeated rows are documents of their own: the mix may take
+    one more often than its twin.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("long")
     rows = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", text_key(F.col("text"))).alias("row_key"))

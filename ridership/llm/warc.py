@@ -13,7 +13,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridership.session import materialize
@@ -22,6 +22,8 @@ from ridership.session import materialize
 RECORD_END = "\r\n\r\n"
 # Captures per archive file, which one task reads whole.
 FILE_CAPTURES = 2_000
+# Records that leave the reader together hold about so much.
+BATCH_BYTES = 16 << 20
 _CAPTURED_AT = "2024-01-01T00:00:00Z"
 
 _RECORDS = (
@@ -72,6 +74,8 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     shared = owners.where(F.col("first") != F.col("last")).select("digest", F.col("first.id").alias("original"))
     revisits = keys.select("digest", F.col("page.id").alias("id")).join(shared, "digest").where("id != original").distinct()
     rows = rows.join(revisits.select("id", "original"), "id", "left")
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    rows = rows.withColumn("copy", copy).where("copy = 1")
     named = lambda name, value: F.concat(F.lit(f"{name}: <urn:uuid:"), value, F.lit(">\r\n"))
     together = named("WARC-Concurrent-To", F.col("id"))
     payload = F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\n"))
@@ -111,6 +115,7 @@ def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import zlib
 
     bare = lambda value: value[len("<urn:uuid:"):-1] if value else None
+    names = [c.split()[0] for c in _RECORDS.split(", ")]
     for batch in batches:
         for content in batch["content"]:
             unpacked = b""
@@ -118,8 +123,12 @@ def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 member = zlib.decompressobj(31)
                 unpacked += member.decompress(content) + member.flush()
                 content = member.unused_data
-            rows = []
+            rows, held = [], 0
             for headers, block in parse_records(unpacked or content):
+                if held > BATCH_BYTES or len(rows) == 1_000:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, held = [], 0
+                held += len(block)
                 kind = headers.get("warc-type")
                 body = block.partition(b"\r\n\r\n")[2] if kind in ("response", "revisit") else block
                 digest = (headers.get("warc-payload-digest") or "").removeprefix("sha1:") or None
@@ -128,7 +137,7 @@ def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     bare(headers.get("warc-refers-to")), headers.get("warc-target-uri"),
                     payload_digest(body) if kind == "response" else digest, len(body), body,
                 ))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORDS.split(", ")])
+            yield pd.DataFrame(rows, columns=names)
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
