@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridership.session import broadcast_if_small
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Runs of characters that are neither ASCII white space nor line breaks.
@@ -34,10 +36,23 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text.isNull(), text)
 
 
+def match_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with the doc_id and text_key of ``rows``; null ids are equal.
+
+    ``how`` is left_semi to keep those rows, or left_anti to keep all others.
+    """
+    rows = broadcast_if_small(rows.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).distinct())
+    same = docs["doc_id"].eqNullSafe(rows["_doc_id"]) & (text_key(docs["text"]) == rows["_text_key"])
+    return docs.join(rows, same, how)
+
+
 class Remembered(dict):
-    """Results of a function by word; frequent words are computed once. Starts over when large."""
+    """Results of a function by word; frequent words are computed once. Starts over when large.
+
+    Make one for each run of a task: Python workers live on, and so would what a module holds.
+    """
 
-    def __init__(self, function: Callable, most: int = 500_000):
+    def __init__(self, function: Callable, most: int = 200_000):
         super().__init__()
         self.function, self.most = function, most
 

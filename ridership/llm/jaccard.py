@@ -3,8 +3,9 @@
 Texts with the same set of n-grams form a class; one of each is compared. The
 join follows chosen paths: in each of ``RUNS`` independent runs a set picks one
 of its own n-grams at random, a way that similar sets mostly pick alike, then a
-second and a third. Sets with the same picks share a bucket. Buckets with more
-than ``SMALL_BUCKET`` sets are split by further picks, up to ``DEEPEST``. Two
+second and a third, each in an order that depends on the picks before. Sets with
+the same path share a bucket. Buckets with more than ``SMALL_BUCKET`` sets are
+split by further picks, as deep as the recall wanted allows. Two
 sets of similarity s stay together in one run with probability s to the number
 of picks, so ``RUNS`` follows from the recall wanted at the threshold.
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridership.llm.common import Remembered, map_groups, text_key
+from ridership.llm.common import Remembered, map_groups, match_rows, text_key
 from ridership.session import broadcast_if_small, materialize
 
 NGRAM = 5
@@ -38,16 +39,19 @@ RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - THRESHOLD ** DEPTHS[-1]))
 BLOCK = 256
 
 _WORD = re.compile(r"[^\W_]+")
-_WORD_HASHES = Remembered(lambda w: xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")))
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (RUNS, DEPTHS[-1]), dtype=np.int64).astype(np.uint64) | np.uint64(1)
 
 
-def ngrams(text: str | None) -> np.ndarray:
+def word_hashes() -> Remembered:
+    return Remembered(lambda w: xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")))
+
+
+def ngrams(text: str | None, hash_of: Mapping[str, int]) -> np.ndarray:
     """Sorted hashes of the distinct word 5-grams; a shorter text is one n-gram, one without words has none."""
     words = _WORD.findall((text or "").lower())
     if not words:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_WORD_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words))
     width = min(NGRAM, len(words))
     grams = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
@@ -57,28 +61,32 @@ def ngrams(text: str | None) -> np.ndarray:
 
 
 def chosen_paths(grams: np.ndarray) -> np.ndarray:
-    """A path per run and depth: what the picks up to that depth have in common."""
-    picks = np.empty(_SEEDS.shape, np.uint64)
-    for run, seeds in enumerate(_SEEDS):
-        for level, seed in enumerate(seeds):
-            picks[run, level] = (grams * seed).min()
-    path = np.zeros(len(picks), np.uint64)
-    out = []
-    for level in range(DEPTHS[-1]):
-        path = (path ^ picks[:, level]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        path ^= path >> np.uint64(31)
-        if level + 1 in DEPTHS:
-            out.append(path)
-    return np.stack(out).astype(np.int64)
+    """The path of a set in each run, as far as each depth.
+
+    What a set picks next depends on the path that led there, so the sets of one
+    bucket are split anew by an order of the n-grams that is its own.
+    """
+    out = np.empty((len(DEPTHS), RUNS), np.uint64)
+    mix, mask = 0xC2B2AE3D27D4EB4F, 2**64 - 1
+    for run, seeds in enumerate(_SEEDS.tolist()):
+        path = 0
+        for level, seed in enumerate(seeds, 1):
+            order = np.uint64((path * mix ^ seed) & mask | 1)
+            path = (path ^ int((grams * order).min())) * mix & mask
+            path ^= path >> 31
+            if level in DEPTHS:
+                out[DEPTHS.index(level), run] = path
+    return out.astype(np.int64)
 
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hash_of = word_hashes()
     for batch in batches:
         for start in range(0, len(batch), 1_000):
             rows = []
             part = batch.iloc[start: start + 1_000]
             for doc_id, key, text in zip(part["doc_id"], part["text_key"], part["text"]):
-                grams = ngrams(text)
+                grams = ngrams(text, hash_of)
                 if len(grams):
                     same = xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
                     rows.append((doc_id, key, same, *chosen_paths(grams)))
@@ -190,14 +198,10 @@ def _buckets(sketches: DataFrame) -> DataFrame:
     return placed.join(needed, ["run", "bucket"])
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """The group of near copies that each document belongs to, and its number of links.
+def grouped_rows(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key, root and n_links of every row; rows of one group of near copies share their root.
 
-    ``docs`` has doc_id and text; other columns are ignored. Returns a row per
-    row: doc_id, class_id (the smallest doc_id that a chain of links or copies
-    leads to) and n_links (other classes of texts at ``THRESHOLD`` or above;
-    texts with the same n-grams are one class). Case and punctuation don't
-    count. Null texts and texts without words are in a class of their own.
+    The root is null for texts without words. See ``similar_documents``.
     """
     rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
     sketches = materialize(
@@ -210,8 +214,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     one_each = broadcast_if_small(materialize(one_each.select("set_id", "row.*"), "compared-sets"))
 
     def with_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hash_of = word_hashes()
         for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "grams": [ngrams(t).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"set_id": batch["set_id"], "grams": [ngrams(t, hash_of).tobytes() for t in batch["text"]]})
 
     same_row = rows["doc_id"].eqNullSafe(one_each["doc_id"]) & (rows["text_key"] == one_each["text_key"])
     sets = rows.join(one_each, same_row).select("set_id", "text").mapInPandas(with_ngrams, "set_id long, grams binary")
@@ -229,9 +234,41 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     groups = connected_groups(found.select(F.col("set_id").alias("a"), F.col("linked_to").alias("b")))
     links = found.groupBy("set_id").agg(F.sum("links").alias("n_links"))
-    members = sketches.select("doc_id", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    members = members.join(links, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    classes = members.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return members.join(classes, "root", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    members = sketches.select("doc_id", "text_key", "set_id")
+    members = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").join(links, "set_id", "left")
+    return members.select(
+        "doc_id", "text_key", F.coalesce("root", "set_id").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """The group of near copies that each document belongs to, and its number of links.
+
+    ``docs`` has doc_id and text; other columns are ignored. Returns a row per
+    row: doc_id, class_id (the smallest doc_id that a chain of links or copies
+    leads to) and n_links (other classes of texts at ``THRESHOLD`` or above;
+    texts with the same n-grams are one class). Case and punctuation don't
+    count. Null texts and texts without words are in a class of their own.
+    """
+    members = materialize(grouped_rows(docs), "similarity-groups")
+    classes = members.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return members.join(classes, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with the first document of each group of near copies, whole repeats of a row included.
+
+    The first is the one with the smallest doc_id; a document without one comes
+    last. Texts without words are no copies of each other, only their repeated rows are.
+    """
+    members = materialize(grouped_rows(docs), "similarity-groups")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = members.where("root IS NOT NULL").groupBy("root").agg(F.min(row).alias("first"))
+    kept = match_rows(docs, members.join(first, "root").where(row != F.col("first")), "left_anti")
+    # Few rows are repeated whole, if any; only they are moved.
+    repeated = members.groupBy("doc_id", "text_key").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = materialize(repeated, "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    once = match_rows(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return match_rows(kept, repeated, "left_anti").unionByName(once)
