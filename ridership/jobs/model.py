@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridership.operators import models
+from ridership.operators import demand, models
 from ridership.sources import history, tables
 
 
@@ -21,3 +21,8 @@ def forecast_daily_station_departures(spark: SparkSession, data_dir: str) -> Dat
 def station_clusters_by_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations clustered by the shape of their hourly departure and arrival profiles."""
     return models.station_clusters(history.with_hour(tables.load_trip_log(spark, data_dir)))
+
+
+def station_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a station's share of the city's departures changed for good."""
+    return demand.station_demand_shifts(history.valid_trips(tables.load_trip_log(spark, data_dir)))

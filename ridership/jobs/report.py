@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridership.functions import calendar, labels
 from ridership.operators import aggregates, scope
-from ridership.plans import legacy, refresh
+from ridership.plans import known, legacy, refresh
 from ridership.plans import report as report_plan
 from ridership.session import run_folder
 from ridership.sources import feed, history, lines, tables
@@ -267,3 +267,8 @@ def usage_report_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-station lines as the original printed report computed them."""
     return legacy.legacy_top_stations(_scoped(spark, data_dir))
+
+
+def trips_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage report as it would have read at each month's end, before later rows came in."""
+    return known.trips_as_known_on(tables.load_trip_log(spark, data_dir))

@@ -105,13 +105,13 @@ class SectionAggregate:
 
     def months_present(self, coverage_keys: tuple[str, ...] = ()) -> DataFrame:
         """Distinct months among all trips (in scope or not), per ``coverage_keys``."""
-        rows = self.table.where(F.col("_set") == _coverage_set_name(coverage_keys))
+        rows = self.table.where(F.col("_set") == coverage_set_name(coverage_keys))
         return rows.groupBy(*coverage_keys).agg(
             F.count_if((F.col("trips") > 0) & F.col("code").isNotNull()).alias("months_present")
         )
 
 
-def _coverage_set_name(keys: tuple[str, ...]) -> str:
+def coverage_set_name(keys: tuple[str, ...]) -> str:
     return "coverage:" + ",".join(keys)
 
 
@@ -172,7 +172,7 @@ def aggregate_sections(
         set_names.append(names)
     for ck in coverage_keys:
         cells.append(cell(len(set_names), ck, "month", None))
-        set_names.append([_coverage_set_name(ck)])
+        set_names.append([coverage_set_name(ck)])
 
     expanded = prepared.select(
         "travel_time_s", F.expr(f"inline(array_compact(array({', '.join(cells)})))")

@@ -35,7 +35,7 @@ from ridership.sources.lines import read_trip_files
 
 REPORT_COLUMNS = ("section", "group_key", "station", "trips", "value")
 QUARANTINE_COLUMNS = ("source_file", "line_no", "line", "reason")
-_MONTHLY = "trips_by_month"
+MONTHLY = "trips_by_month"
 
 
 def _full_year(agg) -> bool:
@@ -68,7 +68,7 @@ def report_from_trips(
     )
     rows = section_rows(agg)
     if not _full_year(agg):
-        rows = rows.where(F.col("section") != _MONTHLY)
+        rows = rows.where(F.col("section") != MONTHLY)
     return rows.select(*REPORT_COLUMNS)
 
 
@@ -91,7 +91,7 @@ def report_by_season(
     seasons = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in SEASONS])).alias("season"))
     rows = section_rows(agg, seasons)
     if not _full_year(agg):
-        rows = rows.where(F.col("section") != _MONTHLY)
+        rows = rows.where(F.col("section") != MONTHLY)
     return rows.select("season", *REPORT_COLUMNS)
 
 
@@ -120,7 +120,7 @@ def report_by_district(trips: DataFrame, stations_master: DataFrame, min_station
     ).distinct()
     rows = section_rows(agg, names)
     if not _full_year(agg):
-        rows = rows.where(F.col("section") != _MONTHLY)
+        rows = rows.where(F.col("section") != MONTHLY)
     return rows.select("district", *REPORT_COLUMNS)
 
 
@@ -144,7 +144,7 @@ def report_by_year(
         materialize_as="usage-report-by-year-aggregate",
     )
     years = (
-        agg.table.where(F.col("_set") == _MONTHLY)
+        agg.table.where(F.col("_set") == MONTHLY)
         .groupBy("year")
         .agg(F.sum("trips").alias("scoped"))
         .where(F.col("scoped") > 0)
@@ -152,7 +152,7 @@ def report_by_year(
     )
     coverage = agg.months_present(("year",))
     rows = section_rows(agg, years).join(F.broadcast(coverage), "year", "left")
-    rows = rows.where((F.col("section") != _MONTHLY) | (F.col("months_present") == 12))
+    rows = rows.where((F.col("section") != MONTHLY) | (F.col("months_present") == 12))
     return rows.select("year", *REPORT_COLUMNS)
 
 
@@ -172,7 +172,7 @@ def with_group_labels(report: DataFrame) -> DataFrame:
         F.when(section.endswith("_weekday"), weekday_name(key))
         .when(section.endswith("_user_type"), user_type_label(key))
         .when(section.endswith("_age"), age_range_label(key))
-        .when(section == _MONTHLY, key.cast("string"))
+        .when(section == MONTHLY, key.cast("string"))
     )
     return report.select("section", "group_key", label.alias("group_label"), "station", "trips", "value")
 

@@ -41,6 +41,15 @@ def _integer(value: Column, type_name: str) -> Column:
     return F.when(value.rlike(_INTEGER_TEXT), value.try_cast(type_name))
 
 
+def _is_one_value(text: Column) -> Column:
+    """False where the text closes the brackets put around it and goes on behind them.
+
+    As the value of a key such a text is no valid JSON. Only lines with a ']' behind a '}' are looked at.
+    """
+    keys = F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    return F.when(text.rlike(r"\}[^\]]*\]"), F.coalesce(F.size(keys) == 1, F.lit(False))).otherwise(F.lit(True))
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Parse landed lines and attach a rejection ``reason`` (NULL for a trip).
 
@@ -57,6 +66,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
             text.alias("_text"),
             # Inside brackets a second object or any junk on the line shows.
             F.from_json(F.concat(F.lit("["), text, F.lit("]")), FEED_LINE_SCHEMA, _JSON_OPTIONS).alias("_all"),
+            _is_one_value(text).alias("_alone"),
         ))),
     )
     j = F.get("_all", F.lit(0))
@@ -75,6 +85,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     is_object = (
         F.coalesce(F.size("_all") == 1, F.lit(False))
         & j.isNotNull()
+        & F.col("_alone")
         & F.col("_text").startswith("{")
         & F.col("_text").endswith("}")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridership.session import broadcast_if_small, materialize
+from ridership.sources.hidden import hidden_files, read_hidden_lines
 
 # Largest number of file splits whose offsets are broadcast to the line readers.
 MAX_BROADCAST_SPLITS = 2_000_000
@@ -47,7 +48,10 @@ def raw_file_lines(spark: SparkSession, folder: str) -> DataFrame:
         .option("recursiveFileLookup", "false")
         .text(folder)
     )
-    return file_split_lines(raw)
+    lines = file_split_lines(raw)
+    # Spark's own file sources pass over names that start with '_' or '.'.
+    hidden = hidden_files(spark, folder, ".json")
+    return lines.unionByName(read_hidden_lines(spark, hidden)) if hidden else lines
 
 
 def file_split_lines(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from ridership.operators.districts import normalized_district
 from ridership.operators.network import communities
 from ridership.plans.report import usage_report
 from ridership.sources.feed import check_lines
+from ridership.sources.hidden import hidden_files, lines_of_split, read_hidden_lines
+from ridership.sources.lines import number_lines, read_trip_files
 from ridership.streaming.ingest import ingest_trip_files
 
 # Made-up feed lines.
@@ -27,6 +29,9 @@ BAD = {
     "date object as text": GOOD.replace('{"$date":"2019-03-04T07:00:00.000+0100"}', '"{\\"$date\\":\\"2019-03-04\\"}"'),
     "line break in a number": GOOD.replace('"64"', '"64\\n"'),
     "array": "[" + GOOD + "]",
+    "a closed array and an object": GOOD + "],{}",
+    "a closed array and another": GOOD + '],[{"a":1}',
+    "a closed object behind": GOOD + '],"a":{}',
 }
 
 
@@ -36,6 +41,9 @@ def folder():
 
 
 def test_only_trips_are_accepted(spark):
+    # A valid line may hold brackets of its own, in text too.
+    track = GOOD.replace('"ageRange"', '"track":[{"a":[1]},{"b":"}],{"}],"ageRange"')
+    assert check_lines(spark.createDataFrame([("f", 1, track)], "source_file string, line_no long, line string")).first().reason is None
     rows = [("f", i, line) for i, line in enumerate([GOOD, *BAD.values()])]
     checked = check_lines(spark.createDataFrame(rows, "source_file string, line_no long, line string"))
     reasons = {r.line_no: r.reason for r in checked.collect()}
@@ -51,6 +59,29 @@ def test_report_on_a_month_without_lines(spark, folder, files):
     assert rows and not any(r["trips"] for r in rows)
 
 
+def test_files_with_hidden_names_are_in_the_report(spark, folder):
+    for name in ("_march.json", ".april.json", "may.json", "_notes.txt", "_.JSON"):
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(GOOD + "\n")
+    total = usage_report(spark, folder).where("section = 'trips_by_age'").agg({"trips": "sum"}).first()[0]
+    assert total == 3
+    assert sorted((r.source_file, r.line_no) for r in read_trip_files(spark, folder).collect()) == [
+        (".april.json", 1), ("_march.json", 1), ("may.json", 1)]
+
+
+@pytest.mark.parametrize("text", ["", "a", "a\n", "\n\nab\r\n\nc", "é\nlonger line\nend"])
+def test_splits_of_a_hidden_file_hold_every_line_once(spark, folder, text):
+    path = os.path.join(folder, "_a.json")
+    with open(path, "w", newline="") as out:
+        out.write(text)
+    size, want = os.path.getsize(path), text.split("\n")[: -1 if text.endswith("\n") or not text else None]
+    for step in range(1, size + 1):
+        assert [x for a in range(0, size, step) for x in lines_of_split(path, a, min(size, a + step))] == want
+    if size:
+        numbered = number_lines(read_hidden_lines(spark, hidden_files(spark, folder, ".json"), split_bytes=3))
+        assert [r.line for r in numbered.orderBy("line_no").collect()] == want
+
+
 def test_two_folders_into_one_table(spark, folder):
     for name, station in (("x", 64), ("y", 70)):
         os.mkdir(os.path.join(folder, name))
