@@ -1,23 +1,18 @@
 """Streaming views over trip history rows as they are loaded.
 
 The input is any streaming DataFrame with the trip history's columns (a
-folder of Parquet files written by the loader, a message bus, ...). Stateful
-aggregations keep their state in the query checkpoint, so a restart resumes
-without loss or double counting. Updated aggregates leave each micro-batch in
-update mode through the exactly-once batch writer as a change log; readers
-take each key's row from the latest committed batch. Compaction folds the log
-into a snapshot now and then, so readers never aggregate the whole history of
-changes.
+folder of Parquet files written by the loader, a message bus, ...). Each
+micro-batch is folded into a small summary: counts, or the latest version of
+each trip. Readers add the summaries up, so a restart neither loses nor
+repeats anything and no state grows with the history.
 
 The event-time view closes hourly windows once the watermark passes them and
-appends finished windows to a Parquet sink, whose own commit log gives
-exactly-once output.
+appends finished windows to a Parquet sink, whose own log gives exactly-once
+output.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,122 +21,50 @@ from ridership.functions.calendar import weekday
 from ridership.operators.scope import in_district
 from ridership.schema import DEFAULT_DISTRICT, TRIP_LOG_COLUMNS, TRIP_LOG_SCHEMA, WEEKDAY_CODES
 from ridership.sources.history import departure_text, with_hour, valid_trips
-from ridership.streaming.commits import committed_batches, is_committed, read_committed, write_batch
+from ridership.streaming.batches import read_batches
 
-CHANGES_PART = "changes"
+HOURLY, WEEKDAYS, VERSIONS = "hourly", "weekdays", "versions"
+_HOURLY_SCHEMA = "station bigint, trip_date date, hour int, departures bigint"
+_WEEKDAY_SCHEMA = "weekday int, station bigint, trips bigint"
 
 
-def history_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def history_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip history rows as a stream of Parquet files landing in ``folder``."""
-    return (
-        spark.readStream.schema(TRIP_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
-
-
-def _change_log_writer(table: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_committed(spark, table, batch_id):
-            return
-        write_batch(spark, table, batch_id, {CHANGES_PART: (batch, [])})
-
-    return run
-
-
-def start_change_log(
-    updates: DataFrame, table: str, checkpoint: str | None = None, available_now: bool = False,
-    processing_time: str = "1 minute",
-) -> StreamingQuery:
-    """Write a streaming aggregate's updated rows to ``table`` as a change log."""
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_change_log_writer(table))
-        .option("checkpointLocation", checkpoint or f"{table.rstrip('/')}/_checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-SNAPSHOT_TABLE = "_snapshot"
-SNAPSHOT_PART = "rows"
-
-
-def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    snapshots = f"{table.rstrip('/')}/{SNAPSHOT_TABLE}"
-    upto = committed_batches(spark, snapshots).agg(F.max("batch")).first()[0]
-    if upto is None:
-        return None, -1
-    rows = read_committed(spark, snapshots, SNAPSHOT_PART).where(F.col("_batch") == upto)
-    return rows, int(upto)
-
-
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the latest committed batch of a change log.
-
-    Reads the latest snapshot (see :func:`compact_change_log`) and only the
-    changes committed after it.
-    """
-    changes = read_committed(spark, table, CHANGES_PART)
-    snapshot, upto = _latest_snapshot(spark, table)
-    if snapshot is not None:
-        changes = snapshot.unionByName(changes.where(F.col("_batch") > upto))
-    values = [c for c in changes.columns if c not in keys and c != "_batch"]
-    latest = changes.groupBy(*keys).agg(
-        F.max(F.struct(F.col("_batch"), *[F.col(c) for c in values])).alias("_row")
-    )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def compact_change_log(spark: SparkSession, table: str, keys: Sequence[str]) -> int:
-    """Fold every committed change into a snapshot of current rows; return the last batch it covers.
-
-    The snapshot is written through the same exactly-once commit log, keyed
-    by that batch, so a repeated or interrupted compaction leaves one
-    snapshot. Readers then aggregate the snapshot and later changes only.
-    Returns -1 when nothing is committed yet.
-    """
-    upto = committed_batches(spark, table).agg(F.max("batch")).first()[0]
-    if upto is None:
-        return -1
-    # Snapshot rows come back with the snapshot's batch id, so any later
-    # change of the same key outranks them.
-    current = current_rows(spark, table, keys)
-    write_batch(spark, f"{table.rstrip('/')}/{SNAPSHOT_TABLE}", int(upto), {SNAPSHOT_PART: (current, [])})
-    return int(upto)
+    reader = spark.readStream.schema(TRIP_LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 # --- hourly departures ----------------------------------------------------
 
-def departures_by_hour_updates(log_stream: DataFrame) -> DataFrame:
-    """Running departure counts per origin, trip date and local hour (no rows ever dropped)."""
-    trips = with_hour(log_stream).where(F.col("hour").isNotNull())
+def departures_by_hour(log: DataFrame) -> DataFrame:
+    """Departures per origin, trip date and local hour of some history rows."""
+    trips = with_hour(log).where(F.col("hour").isNotNull())
     return trips.groupBy(
         F.col("start_station").alias("station"), "trip_date", F.col("hour").cast("int").alias("hour")
     ).agg(F.count(F.lit(1)).alias("departures"))
 
 
 def read_departures_by_hour(spark: SparkSession, table: str) -> DataFrame:
-    """Current hourly departure counts."""
-    return current_rows(spark, table, ["station", "trip_date", "hour"]).select(
-        "station", "trip_date", "hour", "departures"
-    )
+    """Hourly departure counts of everything loaded so far."""
+    counts = read_batches(spark, table, HOURLY, _HOURLY_SCHEMA)
+    return counts.groupBy("station", "trip_date", "hour").agg(F.sum("departures").alias("departures"))
 
 
 # --- busiest origin per weekday -------------------------------------------
 
-def origin_weekday_updates(log_stream: DataFrame, stations=DEFAULT_DISTRICT) -> DataFrame:
-    """Running counts of scoped departures per weekday and origin."""
-    trips = valid_trips(log_stream).where(in_district(stations))
+def origins_by_weekday(log: DataFrame, stations=DEFAULT_DISTRICT) -> DataFrame:
+    """Scoped departures per weekday and origin of some history rows."""
+    trips = valid_trips(log).where(in_district(stations))
     return trips.groupBy(
-        weekday(F.col("trip_date")).alias("weekday"), F.col("start_station").alias("station")
+        weekday(F.col("trip_date")).cast("int").alias("weekday"), F.col("start_station").alias("station")
     ).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def read_top_origin_by_weekday(spark: SparkSession, table: str) -> DataFrame:
-    """Busiest origin per weekday from the current counts; ties go to the lowest id."""
-    counts = current_rows(spark, table, ["weekday", "station"])
+    """Busiest origin per weekday of everything loaded so far; ties go to the lowest id."""
+    counts = read_batches(spark, table, WEEKDAYS, _WEEKDAY_SCHEMA).groupBy("weekday", "station").agg(F.sum("trips").alias("trips"))
     best = counts.groupBy("weekday").agg(
         F.max(F.struct(F.col("trips"), (-F.col("station")).alias("neg"))).alias("best")
     )
@@ -155,20 +78,17 @@ def read_top_origin_by_weekday(spark: SparkSession, table: str) -> DataFrame:
 
 # --- latest version of every trip -------------------------------------------
 
-def latest_version_updates(log_stream: DataFrame) -> DataFrame:
-    """Running latest version per trip id: greatest ``loaded_at``, then ``source_file``."""
-    payload = [c for c in TRIP_LOG_COLUMNS if c != "trip_oid"]
-    ordered = F.struct(
-        F.col("loaded_at").alias("_o0"), F.col("source_file").alias("_o1"), *[F.col(c) for c in payload]
-    )
-    return log_stream.groupBy("trip_oid").agg(F.max(ordered).alias("version"))
+def latest_versions(log: DataFrame) -> DataFrame:
+    """The latest version of each trip id: greatest ``loaded_at``, then ``source_file``."""
+    order = ["loaded_at", "source_file"]
+    payload = [c for c in TRIP_LOG_COLUMNS if c not in ("trip_oid", *order)]
+    latest = log.groupBy("trip_oid").agg(F.max(F.struct(*order, *payload)).alias("version"))
+    return latest.select("trip_oid", "version.*").select(*TRIP_LOG_COLUMNS)
 
 
 def read_latest_versions(spark: SparkSession, table: str) -> DataFrame:
     """The current version of every trip id, with the history's columns."""
-    rows = current_rows(spark, table, ["trip_oid"])
-    payload = [c for c in TRIP_LOG_COLUMNS if c != "trip_oid"]
-    return rows.select("trip_oid", *[F.col(f"version.{c}").alias(c) for c in payload])
+    return latest_versions(read_batches(spark, table, VERSIONS, TRIP_LOG_SCHEMA))
 
 
 # --- event-time windows -----------------------------------------------------

@@ -5,7 +5,7 @@ picks up each new top-level ``*.json`` file once and records it in the
 query's checkpoint, so a restart resumes without losing or repeating a file.
 Each micro-batch numbers its lines, parses them, and writes valid trips
 (partitioned by year and month) and rejected lines with file, line number and
-reason through the exactly-once batch writer.
+reason, to a folder that a replay of the batch replaces.
 
 The one-off ingest of :func:`ingest_trip_files` is the same query run with
 ``availableNow``: it processes what has landed and stops, so running it again
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridership.schema import PARSED_LINE_COLUMNS, TRIP_SCHEMA
 from ridership.sources.feed import check_lines
 from ridership.sources.lines import file_split_lines, number_lines
-from ridership.streaming.commits import is_committed, read_committed, write_batch
+from ridership.streaming.batches import read_batches, start_batches, write_batch
 
 TRIPS_PART = "trips"
 QUARANTINE_PART = "quarantine"
@@ -57,9 +57,6 @@ def _ingest_writer(table: str, stream: str):
     """``foreachBatch`` function: number, parse and write one batch of landed lines once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_committed(spark, table, batch_id, stream):
-            return
         numbered = number_lines(batch, name=f"ingest-line-blocks-{batch_id}")
         # Parsed once, written twice (trips and rejected lines).
         checked = check_lines(numbered).persist(StorageLevel.MEMORY_AND_DISK)
@@ -72,10 +69,8 @@ def _ingest_writer(table: str, stream: str):
             rejected = checked.where(F.col("reason").isNotNull()).select(
                 "source_file", "line_no", "line", "reason"
             )
-            write_batch(spark, table, batch_id, {
-                TRIPS_PART: (trips, ["year", "month"]),
-                QUARANTINE_PART: (rejected, []),
-            }, stream)
+            write_batch(trips, table, TRIPS_PART, stream, batch_id, ["year", "month"])
+            write_batch(rejected, table, QUARANTINE_PART, stream, batch_id)
         finally:
             checked.unpersist()
 
@@ -96,13 +91,7 @@ def start_ingest(
     otherwise it keeps watching the folder.
     """
     checkpoint = checkpoint or f"{table.rstrip('/')}/_checkpoint"
-    writer = (
-        landing_stream(spark, folder)
-        .writeStream.foreachBatch(_ingest_writer(table, checkpoint))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_batches(landing_stream(spark, folder), _ingest_writer(table, checkpoint), checkpoint, available_now, processing_time)
 
 
 def ingest_trip_files(spark: SparkSession, folder: str, table: str, checkpoint: str | None = None) -> DataFrame:
@@ -116,12 +105,10 @@ def ingest_trip_files(spark: SparkSession, folder: str, table: str, checkpoint:
 
 
 def read_ingested_trips(spark: SparkSession, table: str) -> DataFrame:
-    """The committed trips of an ingest table."""
-    rows = read_committed(spark, table, TRIPS_PART, INGESTED_SCHEMA)
-    return rows.select(*[f.name for f in INGESTED_SCHEMA.fields])
+    """The trips of an ingest table."""
+    return read_batches(spark, table, TRIPS_PART, INGESTED_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    """The committed rejected lines of an ingest table."""
-    rows = read_committed(spark, table, QUARANTINE_PART, QUARANTINE_SCHEMA)
-    return rows.select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+    """The rejected lines of an ingest table."""
+    return read_batches(spark, table, QUARANTINE_PART, QUARANTINE_SCHEMA)

@@ -1,4 +1,4 @@
-"""Exactly-once tables, stateful history streams and event-time windows.
+"""Micro-batch tables, history streams, event-time windows and matched rides.
 
 All rows here are made up for the test and written to fresh temporary folders.
 """
@@ -10,11 +10,12 @@ import os
 import tempfile
 import time
 
-from pyspark.sql import functions as F
+import pytest
 
 from ridership.schema import TRIP_LOG_SCHEMA
-from ridership.streaming import commits
 from ridership.streaming import history as streams
+from ridership.streaming.batches import read_batches, start_summaries, write_batch
+from ridership.streaming.stock import start_return_match
 
 
 def _folder(prefix):
@@ -22,25 +23,12 @@ def _folder(prefix):
 
 
 def test_replayed_batch_is_written_once(spark):
-    table = _folder("commits")
+    table = _folder("batches")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    assert commits.write_batch(spark, table, 0, {"part": (rows, [])})
-    assert not commits.write_batch(spark, table, 0, {"part": (rows, [])})
-    assert commits.write_batch(spark, table, 1, {"part": (rows.limit(1), [])})
-    got = commits.read_committed(spark, table, "part")
-    assert sorted((r["k"], r["_batch"]) for r in got.collect()) == [(1, 0), (1, 1), (2, 0)]
-
-
-def test_rows_of_an_uncommitted_attempt_are_ignored(spark):
-    table = _folder("attempts")
-    rows = spark.createDataFrame([(1, "a")], "k int, v string")
-    # A failed attempt: rows landed but no commit record followed.
-    rows.withColumn("_batch", F.lit(3).cast("bigint")).withColumn("_attempt", F.lit("lost")).write.parquet(
-        os.path.join(table, "part")
-    )
-    assert commits.read_committed(spark, table, "part").count() == 0
-    commits.write_batch(spark, table, 3, {"part": (rows, [])})
-    assert commits.read_committed(spark, table, "part").count() == 1
+    assert read_batches(spark, table, "part", rows.schema).count() == 0
+    for stream, batch, written in (("x", 0, rows), ("x", 0, rows), ("x", 1, rows.limit(1)), ("y", 0, rows.limit(0)), ("y", 1, rows)):
+        write_batch(written, table, "part", stream, batch)
+    assert sorted(r["k"] for r in read_batches(spark, table, "part", rows.schema).collect()) == [1, 1, 1, 2, 2]
 
 
 def _log_rows(loaded_day, trips):
@@ -55,7 +43,7 @@ def _land(spark, folder, name, rows):
     spark.createDataFrame(rows, TRIP_LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
 
 
-def test_change_log_survives_restart(spark):
+def test_counts_survive_a_restart(spark):
     landing = _folder("history-stream")
     table = _folder("hourly")
     checkpoint = _folder("hourly-checkpoint")
@@ -65,9 +53,7 @@ def test_change_log_survives_restart(spark):
 
     def run():
         stream = streams.history_stream(spark, os.path.join(landing, "*"))
-        streams.start_change_log(
-            streams.departures_by_hour_updates(stream), table, checkpoint, available_now=True
-        ).awaitTermination()
+        start_summaries(stream, {streams.HOURLY: streams.departures_by_hour}, table, checkpoint, available_now=True).awaitTermination()
 
     run()
     _land(spark, landing, "part2", second)
@@ -86,7 +72,7 @@ def test_late_rows_are_dropped_after_their_window_closed(spark):
     time.sleep(1.2)
     # Arrives after the 1 March window was closed and written: dropped.
     _land(spark, landing, "part3", _log_rows(7, [("d", 64, 1, "2019-03-01T07:20:00Z", 60)]))
-    stream = streams.history_stream(spark, os.path.join(landing, "*"))
+    stream = streams.history_stream(spark, os.path.join(landing, "*"), max_files_per_trigger=1)
     streams.start_windowed_departures(stream, sink, lateness="1 day", available_now=True).awaitTermination()
     got = {r["window_start"].replace(tzinfo=None): r["departures"] for r in spark.read.parquet(sink).collect()}
     assert got == {datetime.datetime(2019, 3, 1, 7, 0): 1}
@@ -94,25 +80,50 @@ def test_late_rows_are_dropped_after_their_window_closed(spark):
     # windows are still open and not yet written.
 
 
-def test_compaction_keeps_current_rows(spark):
-    landing = _folder("compact-stream")
-    table = _folder("compact")
-    checkpoint = _folder("compact-checkpoint")
+def test_corrections_replace_earlier_versions(spark):
+    landing, table = _folder("versions-stream"), _folder("versions")
 
     def run():
         stream = streams.history_stream(spark, os.path.join(landing, "*"))
-        streams.start_change_log(
-            streams.latest_version_updates(stream), table, checkpoint, available_now=True
-        ).awaitTermination()
+        start_summaries(stream, {streams.VERSIONS: streams.latest_versions}, table, available_now=True).awaitTermination()
 
     _land(spark, landing, "part1", _log_rows(5, [("a", 64, 1, "2019-03-04T07:00:00Z", 600), ("b", 65, 2, "2019-03-04T07:00:00Z", 300)]))
     run()
-    assert streams.compact_change_log(spark, table, ["trip_oid"]) >= 0
-    time.sleep(1.2)
     # A later load corrects trip "a".
     _land(spark, landing, "part2", _log_rows(6, [("a", 64, 1, "2019-03-04T07:00:00Z", 700)]))
     run()
-    streams.compact_change_log(spark, table, ["trip_oid"])
-    streams.compact_change_log(spark, table, ["trip_oid"])
     got = {r["trip_oid"]: r["travel_time"] for r in streams.read_latest_versions(spark, table).collect()}
     assert got == {"a": 700, "b": 300}
+
+
+@pytest.mark.parametrize("ahead", ["departures", "returns"])
+def test_returns_meet_their_departures_whichever_stream_runs_ahead(spark, ahead):
+    at = lambda hour: datetime.datetime(2021, 3, 1) + datetime.timedelta(hours=hour)
+    # Ride 2 comes back a day and an hour later, ride 3 never; ride 1 is reported twice.
+    reports = {
+        "departures": ([(1, 1, 10, at(0)), (1, 1, 10, at(0)), (2, 2, 10, at(1)), (3, 3, 11, at(2)), (4, 1, 12, at(24)), (5, 1, 12, at(120))],
+                       "ride_id long, bike_id long, start_station long, started_at timestamp"),
+        "returns": ([(1, 12, at(0)), (1, 12, at(0)), (4, 10, at(48)), (2, 13, at(26)), (5, 12, at(121))],
+                    "ride_id long, end_station long, ended_at timestamp"),
+    }
+    folder, path = _folder("reports"), os.path.join(_folder("matched"), "rides")
+    for name, (rows, schema) in reports.items():
+        spark.createDataFrame(rows[:0], schema).write.parquet(os.path.join(folder, name))
+
+    def run():
+        streams_of = [spark.readStream.schema(schema).parquet(os.path.join(folder, name)) for name, (_, schema) in reports.items()]
+        start_return_match(*streams_of, path, available_now=True).awaitTermination()
+
+    def land(name, last):
+        rows, schema = reports[name]
+        spark.createDataFrame([r for r in rows if (r[0] == 5) == last], schema).write.mode("append").parquet(os.path.join(folder, name))
+
+    for name in sorted(reports, key=lambda name: name != ahead):
+        land(name, last=False)
+        run()
+    # Time passes once both docks have reported again.
+    for name in reports:
+        land(name, last=True)
+    run()
+    found = sorted((r.ride_id, r.end_station) for r in spark.read.parquet(path).collect())
+    assert found == [(1, 12), (2, None), (3, None), (4, 10), (5, 12)]
