@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridership.session import broadcast_if_small
+from ridership.session import broadcast_if_small, materialize
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -40,8 +40,10 @@ def match_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     """``docs`` joined with the doc_id and text_key of ``rows``; null ids are equal.
 
     ``how`` is left_semi to keep those rows, or left_anti to keep all others.
+    ``rows`` are written first, so that counting them does not compute them twice.
     """
-    rows = broadcast_if_small(rows.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).distinct())
+    rows = rows.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).distinct()
+    rows = broadcast_if_small(materialize(rows, "matched-rows"))
     same = docs["doc_id"].eqNullSafe(rows["_doc_id"]) & (text_key(docs["text"]) == rows["_text_key"])
     return docs.join(rows, same, how)
 
