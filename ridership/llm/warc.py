@@ -13,10 +13,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridership.session import materialize
+from ridership.session import broadcast_if_small, materialize
 
 # Records end with two line breaks; the text writer puts them between rows.
 RECORD_END = "\r\n\r\n"
@@ -57,6 +57,17 @@ def _uuid(*parts: Column) -> Column:
     return F.regexp_replace(digest, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
 
 
+def _once(pages: DataFrame) -> DataFrame:
+    """Pages without exact repeats. Only the repeated ones are moved, found by a hash of the row."""
+    keyed = pages.withColumn("key", F.xxhash64(*pages.columns))
+    repeated = materialize(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-pages")
+    if repeated.isEmpty():
+        return pages
+    repeated = broadcast_if_small(repeated)
+    once = keyed.join(repeated, "key", "left_semi").dropDuplicates(pages.columns)
+    return keyed.join(repeated, "key", "left_anti").unionByName(once).drop("key")
+
+
 def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     """Write page_id, url and html as gzipped WARC files into a new folder.
 
@@ -66,7 +77,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     columns are ignored.
     """
     digest = F.pandas_udf(lambda texts: texts.map(lambda t: payload_digest(t.encode("utf-8", "surrogatepass"))), "string")
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = _once(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")))
     rows = rows.withColumn("digest", digest("html")).withColumn("id", _uuid(F.col("page_id"), F.col("url"), F.col("digest")))
     keys = rows.where(F.octet_length("html") >= min_revisit_bytes).select("digest", F.struct("page_id", "id").alias("page"))
     owners = keys.groupBy("digest").agg(F.max("page").alias("first"), F.min("page").alias("last"))
@@ -74,8 +85,6 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     shared = owners.where(F.col("first") != F.col("last")).select("digest", F.col("first.id").alias("original"))
     revisits = keys.select("digest", F.col("page.id").alias("id")).join(shared, "digest").where("id != original").distinct()
     rows = rows.join(revisits.select("id", "original"), "id", "left")
-    copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    rows = rows.withColumn("copy", copy).where("copy = 1")
     named = lambda name, value: F.concat(F.lit(f"{name}: <urn:uuid:"), value, F.lit(">\r\n"))
     together = named("WARC-Concurrent-To", F.col("id"))
     payload = F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\n"))
