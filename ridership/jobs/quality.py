@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridership.operators import versions
 from ridership.plans.report import write_table
 from ridership.session import run_folder
-from ridership.sources import feed, lines, tables
+from ridership.sources import export, feed, lines, tables
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,11 @@ def merge_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(merged, run_folder(spark, "merged-trips"))
 
 
+def export_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the corrected history on as monthly files in the feed's own format."""
+    return export.export_trip_files(merge_trip_feed(spark, data_dir), run_folder(spark, "exported-trips"))
+
+
 def feed_log_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fields each landed trip changes against its history version."""
     return versions.feed_log_diff(tables.load_trip_log(spark, data_dir), _feed(spark, data_dir))

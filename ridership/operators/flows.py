@@ -192,23 +192,23 @@ def duration_histogram(trips: DataFrame) -> DataFrame:
 def route_median_duration(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     """Exact median, 90th percentile and extremes of duration per route with enough trips.
 
-    ``percentile_disc`` gives the smallest value with at least the given share
-    of values at or below it; its state per route is a count per distinct
-    duration, so a hot route does not hold its trips in memory.
+    A quantile is the smallest value with at least that share of values at or
+    below it. Trips are counted per route and duration before they are
+    shuffled, and running counts give the quantiles, so no route holds its trips.
     """
-    grouped = trips.groupBy("start_station", "end_station").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY travel_time_s)").alias("median_seconds"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY travel_time_s)").alias("p90_seconds"),
+    route = Window.partitionBy("start_station", "end_station")
+    counts = trips.groupBy("start_station", "end_station", "travel_time_s").agg(F.count(F.lit(1)).alias("n"))
+    running = counts.withColumn("trips", F.sum("n").over(route)).where(F.col("trips") >= min_trips).withColumn(
+        "so_far", F.sum("n").over(route.orderBy("travel_time_s"))
+    )
+    reached = lambda percent: F.min(F.when(F.col("so_far") * 100 >= F.col("trips") * percent, F.col("travel_time_s")))
+    return running.groupBy("start_station", "end_station").agg(
+        F.max("trips").alias("trips"),
+        reached(50).alias("median_seconds"),
+        reached(90).alias("p90_seconds"),
         F.min("travel_time_s").alias("min_seconds"),
         F.max("travel_time_s").alias("max_seconds"),
     )
-    return grouped.where(F.col("trips") >= min_trips).select(
-        "start_station", "end_station", "trips",
-        F.col("median_seconds").cast("bigint").alias("median_seconds"),
-        F.col("p90_seconds").cast("bigint").alias("p90_seconds"),
-        "min_seconds", "max_seconds",
-    )
 
 
 def monthly_top_stations(trips: DataFrame, k: int = 10) -> DataFrame:

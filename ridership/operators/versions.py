@@ -48,14 +48,17 @@ def redelivered_trips(log: DataFrame) -> DataFrame:
         "user_day_code", "idunplug_station", "idplug_station", departure_text().alias("date_text"),
         "travel_time", "ageRange", "user_type",
     )
-    grouped = log.groupBy("trip_oid").agg(
+    # Distinct counts multiply their rows, so first only the few ids delivered again are kept.
+    again = log.groupBy("trip_oid").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select(F.col("trip_oid").alias("again"))
+    again = broadcast_if_small(materialize(again, "redelivered-ids"))
+    grouped = log.join(again, F.col("trip_oid").eqNullSafe(F.col("again")), "left_semi").groupBy("trip_oid").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(version).alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
         F.count_distinct("source_file").alias("files"),
     )
-    return grouped.where(F.col("rows") >= 2).select(
+    return grouped.select(
         "trip_oid", "rows", F.col("versions").cast("bigint"), "first_loaded_at", "last_loaded_at",
         F.col("files").cast("bigint"),
     )
