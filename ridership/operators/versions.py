@@ -130,6 +130,17 @@ def merge_trip_feed(log: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def update_trips(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """:func:`merge_trip_feed` from its own earlier result and the lines that came since.
+
+    Only the feed is ranked. Trips that it doesn't name stay where they are: their
+    ids are looked up in the feed's, and the history is not shuffled for it.
+    """
+    landed = materialize(latest_feed_versions(feed).select(*TRIP_COLUMNS), "feed-trips")
+    untouched = current.join(broadcast_if_small(landed.select("trip_oid")), "trip_oid", "left_anti")
+    return untouched.select(*TRIP_COLUMNS, "origin_table").unionByName(landed.withColumn("origin_table", F.lit("feed")))
+
+
 def latest_feed_versions(feed: DataFrame) -> DataFrame:
     """Per trip id of parsed feed lines: the line of the greatest file, then line number."""
     payload = [c for c in ("source_file", "line_no") + TRIP_COLUMNS if c != "trip_oid"]

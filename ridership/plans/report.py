@@ -31,7 +31,7 @@ from ridership.operators.sections import aggregate_sections, report_sections, se
 from ridership.schema import DEFAULT_DISTRICT, SEASONS, check_season
 from ridership.session import broadcast_if_small, run_folder
 from ridership.sources.feed import check_lines
-from ridership.sources.lines import read_trip_files
+from ridership.sources.lines import number_placed, place_lines, raw_file_lines
 
 REPORT_COLUMNS = ("section", "group_key", "station", "trips", "value")
 QUARANTINE_COLUMNS = ("source_file", "line_no", "line", "reason")
@@ -177,9 +177,12 @@ def with_group_labels(report: DataFrame) -> DataFrame:
     return report.select("section", "group_key", label.alias("group_label"), "station", "trips", "value")
 
 
-def valid_lines(lines: DataFrame, quarantine: str) -> DataFrame:
+def valid_lines(lines: DataFrame, quarantine: str, placed: bool = False) -> DataFrame:
     """Valid trips of landed lines; rejected lines are written to ``quarantine`` with a reason.
 
+    With ``placed`` the lines come from :func:`~ridership.sources.lines.place_lines`;
+    then only the rejected ones get a line number.
+
     One pass over the text: trips and rejected lines land in one table split
     by ``rejected``; only rejected lines keep their raw text.
     """
@@ -190,7 +193,9 @@ def valid_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     path = run_folder(spark, "checked-lines")
     checked.write.partitionBy("rejected").parquet(path)
     checked = spark.read.schema(checked.schema).parquet(path)
-    checked.where("rejected").select(*QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(quarantine)
+    rejected = checked.where("rejected").select(*QUARANTINE_COLUMNS)
+    rejected = number_placed(rejected, among=checked) if placed else rejected
+    rejected.write.mode("errorifexists").parquet(quarantine)
     return checked.where("NOT rejected")
 
 
@@ -213,8 +218,10 @@ def usage_report(
     is read. Output paths default to new folders under the shared folder.
     """
     check_season(season)
-    lines = read_trip_files(spark, folder)
-    return report_from_lines(lines, stations, season, output, quarantine, min_stations, assume_year)
+    lines = place_lines(raw_file_lines(spark, folder))
+    trips = valid_lines(lines, quarantine or run_folder(spark, "usage-report-quarantine"), placed=True)
+    report = report_from_trips(trips, stations, season, min_stations, assume_year)
+    return write_table(report, output or run_folder(spark, "usage-report"))
 
 
 def report_from_lines(

@@ -69,34 +69,39 @@ def file_split_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(split_lines: DataFrame, name: str = "line-blocks") -> DataFrame:
-    """Give every line its 1-based number within its file.
+def place_lines(split_lines: DataFrame) -> DataFrame:
+    """Lines with their place for a number: the file split they are in and their row in the order of reading."""
+    place = F.struct("block_start", F.monotonically_increasing_id().alias("row"))
+    return split_lines.select("source_file", place.alias("line_no"), "line")
+
+
+def number_placed(rows: DataFrame, among: DataFrame | None = None, name: str = "line-blocks") -> DataFrame:
+    """Turn the places of :func:`place_lines` into 1-based line numbers within each file.
 
     A file split is read in order by one task, so a line's number is the
     count of lines in the file's earlier splits plus its position in its own
     split. Only one row per split is aggregated and shuffled; the lines stay
-    where they were read.
+    where they were read. ``among`` holds all lines if ``rows`` are some of them.
     """
-    rows = split_lines.withColumn("row_id", F.monotonically_increasing_id())
-    blocks = rows.groupBy("source_file", "block_start").agg(
-        F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("n_lines")
+    start, row = F.col("line_no.block_start"), F.col("line_no.row")
+    blocks = (rows if among is None else among).groupBy("source_file", start.alias("block_start")).agg(
+        F.min(row).alias("first_row"), F.count(F.lit(1)).alias("n_lines")
     )
     earlier = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    blocks = blocks.select(
-        "source_file", "block_start", "first_row",
-        F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("offset"),
-    )
-    # One row per file split: write it once so the lines are scanned only one
-    # more time, then join it back, broadcast behind a row-count check (a
-    # split table beyond the bound falls back to a shuffle join).
+    offset = F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))
+    blocks = blocks.select("source_file", "block_start", (offset - F.col("first_row") + 1).alias("shift"))
+    # One row per file split: written once, then joined back, broadcast behind a
+    # row-count check (a split table beyond the bound falls back to a shuffle join).
     blocks = broadcast_if_small(materialize(blocks, name), MAX_BROADCAST_SPLITS)
-    return rows.join(blocks, ["source_file", "block_start"]).select(
-        "source_file",
-        (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
-        "line",
-    )
+    numbered = rows.withColumn("block_start", start).join(blocks, ["source_file", "block_start"])
+    return numbered.withColumn("line_no", row + F.col("shift")).select(*rows.columns)
+
+
+def number_lines(split_lines: DataFrame) -> DataFrame:
+    """Give every line its number. Counting them scans the text once more; see :func:`number_placed`."""
+    return number_placed(place_lines(split_lines))
 
 
 def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A Structured Streaming query watches the landing folder: the file source
 picks up each new top-level ``*.json`` file once and records it in the
 query's checkpoint, so a restart resumes without losing or repeating a file.
-Each micro-batch numbers its lines, parses them, and writes valid trips
+Each micro-batch parses its lines, numbers them, and writes valid trips
 (partitioned by year and month) and rejected lines with file, line number and
 reason, to a folder that a replay of the batch replaces.
 
@@ -14,15 +14,15 @@ adds nothing and a restart after a stop finishes the remaining files.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridership.schema import PARSED_LINE_COLUMNS, TRIP_SCHEMA
+from ridership.session import materialize
 from ridership.sources.feed import check_lines
-from ridership.sources.lines import file_split_lines, number_lines
+from ridership.sources.lines import file_split_lines, number_placed, place_lines
 from ridership.streaming.batches import read_batches, start_batches, write_batch
 
 TRIPS_PART = "trips"
@@ -57,22 +57,20 @@ def _ingest_writer(table: str, stream: str):
     """``foreachBatch`` function: number, parse and write one batch of landed lines once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(batch, name=f"ingest-line-blocks-{batch_id}")
-        # Parsed once, written twice (trips and rejected lines).
-        checked = check_lines(numbered).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            trips = checked.where(F.col("reason").isNull()).select(
-                *PARSED_LINE_COLUMNS,
-                F.year("trip_date").alias("year"),
-                F.month("trip_date").alias("month"),
-            )
-            rejected = checked.where(F.col("reason").isNotNull()).select(
-                "source_file", "line_no", "line", "reason"
-            )
-            write_batch(trips, table, TRIPS_PART, stream, batch_id, ["year", "month"])
-            write_batch(rejected, table, QUARANTINE_PART, stream, batch_id)
-        finally:
-            checked.unpersist()
+        # Read and parsed once, written with each line's place; the numbers come from that table.
+        checked = check_lines(place_lines(batch))
+        checked = checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        checked = number_placed(materialize(checked, f"ingest-checked-lines-{batch_id}"))
+        trips = checked.where(F.col("reason").isNull()).select(
+            *PARSED_LINE_COLUMNS,
+            F.year("trip_date").alias("year"),
+            F.month("trip_date").alias("month"),
+        )
+        rejected = checked.where(F.col("reason").isNotNull()).select(
+            "source_file", "line_no", "line", "reason"
+        )
+        write_batch(trips, table, TRIPS_PART, stream, batch_id, ["year", "month"])
+        write_batch(rejected, table, QUARANTINE_PART, stream, batch_id)
 
     return run
 

@@ -8,6 +8,7 @@ from ridership.plans.refresh import monthly_refresh
 from ridership.plans.report import report_from_lines, with_group_labels
 from ridership.schema import TRIP_LOG_SCHEMA
 from ridership.session import run_folder
+from ridership.sources.tables import load_trip_log
 
 
 def _line(oid, minutes, day="2019-03-04"):
@@ -17,8 +18,8 @@ def _line(oid, minutes, day="2019-03-04"):
     })
 
 
-def _lines(spark, *texts):
-    rows = [("trips.json", n, text) for n, text in enumerate(texts, 1)]
+def _lines(spark, *texts, file="trips.json"):
+    rows = [(file, n, text) for n, text in enumerate(texts, 1)]
     return spark.createDataFrame(rows, "source_file string, line_no long, line string")
 
 
@@ -33,6 +34,20 @@ def test_a_trip_delivered_again_counts_once(spark):
     assert [(r.line_no, r.line) for r in spark.read.parquet(quarantine).collect()] == [(4, "no trip")]
 
 
+def test_a_later_run_starts_from_the_earlier_result(spark, small_dir):
+    log = load_trip_log(spark, small_dir)
+    known = log.select("trip_oid").where("trip_oid IS NOT NULL").first()[0]
+    march = _lines(spark, _line("a", 10), _line("b", 20), file="trips_201903.json")
+    april = _lines(spark, _line("b", 30), _line(known, 40), _line("c", 50), _line("c", 60), file="trips_201904.json")
+    first, second, whole = (run_folder(spark, "test-current") for _ in range(3))
+    monthly_refresh(log, march, current=first)
+    report = monthly_refresh(log.limit(0), april, current=second, earlier=spark.read.parquet(first))
+    expected = monthly_refresh(log, march.union(april), current=whole)
+    rows = lambda table: sorted(map(repr, table.collect()))
+    assert rows(spark.read.parquet(second)) == rows(spark.read.parquet(whole))
+    assert rows(report) == rows(expected)
+
+
 def test_printed_report_spells_codes_out(spark):
     printed = with_group_labels(report_from_lines(_lines(spark, _line("a", 10)))).collect()
     labels = {(r.section, r.group_key): r.group_label for r in printed}
