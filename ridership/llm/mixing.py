@@ -5,7 +5,8 @@ certain; the cube method decides on the fraction. Held as a point in a cube, the
 fractions move along directions that keep two totals of a source, its words and
 its documents, until they reach 0 or 1. This takes three undecided documents
 at a time. Buckets of documents are worked on in parallel, each leaving at most
-two of a source undecided. Those meet in a last, small problem per source,
+two of a source undecided. Those are dealt to new, fewer buckets until one is
+enough for a source. There they meet in a last, small problem per source,
 together with some documents kept back for it. There the largest is decided
 first and the smaller ones make up for its words.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -125,7 +127,7 @@ def _decide(how) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return run
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, bucket_documents: int = BUCKET_DOCUMENTS) -> DataFrame:
     """How many words of each document a mix takes, whole copies of it each time.
 
     ``docs`` has doc_id, text and source; other columns are ignored. Returns
@@ -136,7 +138,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
     Sources go by code point, null last as a source of its own. Null and empty
     texts have size 0. Repeated rows are documents of their own: the mix may take
-    one more often than its twin.
+    one more often than its twin. A bucket holds about ``bucket_documents``, four
+    or more.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("long")
     rows = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", text_key(F.col("text"))).alias("row_key"))
@@ -146,7 +149,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     table = [(r.source, i, r["size"], t, -(-r["n"] // KEPT_BACK)) for i, (r, t) in enumerate(zip(totals, targets))]
     columns = "name string, source_no int, source_size long, target double, one_in long"
     sources = broadcast_if_small(docs.sparkSession.createDataFrame(table, columns))
-    buckets = max(1, -(-sum(r["n"] for r in totals) // BUCKET_DOCUMENTS))
+    buckets = max(1, -(-sum(r["n"] for r in totals) // bucket_documents))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     planned = rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
         "doc_id", "source_no", "size", "row_key", "source_size", "target",
@@ -159,8 +162,17 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     order = ["source_no", "descending", "row_key"]
     back = planned.where("kept_back").drop("kept_back")
     first = map_groups(planned.where("NOT kept_back").drop("kept_back"), "part", order, _decide(balance), _PLANNED)
-    first = materialize(first.unionByName(back), "mix-first")
+    first = materialize(first.unionByName(back.withColumn("part", F.lit(-1).cast("long"))), "mix-first")
     between = (F.col("fraction") > 0) & (F.col("fraction") < 1)
+    dealt_again = between & (F.col("part") >= 0)
+    settled = []
+    # Every bucket leaves two documents of a source at most, so a few turns are enough at any size.
+    while 2 * buckets > bucket_documents:
+        buckets = -(-2 * buckets // bucket_documents)
+        settled.append(first.where(~dealt_again))
+        dealt = first.where(dealt_again).withColumn("part", F.pmod(F.xxhash64("row_key", F.lit(buckets)), F.lit(buckets)))
+        first = materialize(map_groups(dealt, "part", order, _decide(balance), _PLANNED), "mix-again")
+    first = reduce(DataFrame.unionByName, settled, first)
     open_rows = first.where(between).withColumn("part", F.col("source_no").cast("long"))
     last = map_groups(open_rows, "part", order, _decide(land), _PLANNED)
     decided = first.where(~between).unionByName(last)
