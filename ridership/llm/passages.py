@@ -1,13 +1,11 @@
 """Removal of repeated passages by sliding spans of words.
 
-Spans of ``SPAN_WORDS`` words are hashed. A first pass keeps the least hash among
-each ``SPARSE_WINDOW`` spans in a row, so that texts which share more than 50
-words share one of these, and finds the documents that share any. Only those are
-hashed again, densely: from every cut on and up to every cut. Cuts are the bounds
-of sentences and the word with the least hash among each ``CUT_WINDOW`` in a row,
-so a shared passage holds a cut with a whole span behind it, wherever its
-sentences end. Equal spans meet by their hash anywhere in the corpus. The first
-occurrence stays, by document id and place; the words of later ones go.
+Every span of ``SPAN_WORDS`` words is looked at, wherever it starts. The least
+hash of ``ANCHOR_WORDS`` words inside a span is its anchor. Equal spans have equal
+anchors, and neighbouring spans mostly share theirs, so a first pass over the few
+anchors tells which spans can repeat at all. Only those are hashed whole. Equal
+spans meet by their hash anywhere in the corpus. The first occurrence stays, by
+document id and place; the words of later ones go.
 """
 
 from __future__ import annotations
@@ -21,14 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridership.llm.common import Remembered, match_rows, text_key
-from ridership.session import materialize
+from ridership.llm.common import Remembered, text_key
+from ridership.session import broadcast_if_small, materialize
 
 SPAN_WORDS = 25
-# A shared run holds a span if it has CUT_WINDOW + SPAN_WORDS - 1 words.
-CUT_WINDOW = 16
-# A shared run holds one of the first pass's spans if it has SPARSE_WINDOW + SPAN_WORDS - 1 words.
-SPARSE_WINDOW = 26
+ANCHOR_WORDS = 8
+# Documents with their anchors that may be sent to every executor; a row holds up to a few hundred bytes.
+BROADCAST_DOCUMENTS = 200_000
 
 _END = re.compile(r"[.!?。！？]+(?=\s|$)\s*|\n\s*")
 _WORD = re.compile(r"[^\W_]+")
@@ -47,24 +44,6 @@ def word_hashes() -> Remembered:
     return Remembered(lambda w: xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")))
 
 
-def spans(text: str, hash_of: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word (from 0) of the spans at every cut; case, punctuation and spacing don't count."""
-    words, bounds = [], [0]
-    for sentence in sentences(text):
-        words += _WORD.findall(sentence.lower())
-        bounds.append(len(words))
-    if len(words) < SPAN_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
-    hashes = np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words))
-    cut = np.zeros(len(words) + 1, bool)
-    cut[bounds] = True
-    least = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WINDOW).argmin(axis=1)
-    cut[least + np.arange(len(least))] = True
-    first = np.flatnonzero(cut[: len(cut) - SPAN_WORDS] | cut[SPAN_WORDS:])
-    found = (np.lib.stride_tricks.sliding_window_view(hashes, SPAN_WORDS)[first] * _FACTORS).sum(axis=1, dtype=np.uint64)
-    return found.view(np.int64), first.astype(np.int32)
-
-
 def _least_of(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` values in a row."""
     done = 1
@@ -75,49 +54,75 @@ def _least_of(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def sparse_spans(text: str, hash_of: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of the spans with the least hash among ``SPARSE_WINDOW`` in a row."""
+def _anchored(text: str, hash_of: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words, of each ``ANCHOR_WORDS`` in a row, and of the anchor of each span.
+
+    Case, punctuation and spacing don't count. A text shorter than a span has none.
+    """
     words = _WORD.findall(text.lower())
     if len(words) < SPAN_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
+        return (np.empty(0, np.uint64),) * 3
     hashes = np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words))
-    count = len(words) - SPAN_WORDS + 1
-    found = np.zeros(count, np.uint64)
-    for i in range(SPAN_WORDS):
-        found = found * np.uint64(_FACTOR) + hashes[i: i + count]
-    found ^= found >> np.uint64(32)
-    least = _least_of(found, min(SPARSE_WINDOW, count))
-    # A span is the least of some window if it is no larger than the largest of their least ones.
-    around = np.pad(least, (count - len(least),) * 2)
-    chosen = np.flatnonzero(~_least_of(~around, count - len(least) + 1) == found)
-    return found[chosen].view(np.int64), chosen.astype(np.int32)
+    count = len(words) - ANCHOR_WORDS + 1
+    runs = np.zeros(count, np.uint64)
+    for i in range(ANCHOR_WORDS):
+        runs = runs * np.uint64(_FACTOR) + hashes[i: i + count]
+    runs ^= runs >> np.uint64(32)
+    return hashes, runs, _least_of(runs, SPAN_WORDS - ANCHOR_WORDS + 1)
+
+
+def anchors(text: str, hash_of: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word (from 0) of the anchors of all spans."""
+    _, runs, least = _anchored(text, hash_of)
+    if not len(runs):
+        return np.empty(0, np.int64), np.empty(0, np.int32)
+    # An anchor is no larger than the largest of the least hashes around it.
+    around = np.pad(least, (len(runs) - len(least),) * 2)
+    chosen = np.flatnonzero(~_least_of(~around, len(runs) - len(least) + 1) == runs)
+    return runs[chosen].view(np.int64), chosen.astype(np.int32)
 
 
-def _spans_by(find: Callable) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The spans that ``find`` takes from each text, with the document's keys."""
+def spans(text: str, shared: np.ndarray, hash_of: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of every span whose anchor is among those that start at the words ``shared``."""
+    hashes, runs, least = _anchored(text, hash_of)
+    first = np.flatnonzero(np.isin(least, runs[shared]))
+    if not len(first):
+        return np.empty(0, np.int64), np.empty(0, np.int32)
+    found = (np.lib.stride_tricks.sliding_window_view(hashes, SPAN_WORDS)[first] * _FACTORS).sum(axis=1, dtype=np.uint64)
+    return found.view(np.int64), first.astype(np.int32)
+
+
+def _hashes_by(find: Callable, *columns: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """What ``find`` takes from the ``columns`` of each document, with the document's keys."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hash_of = word_hashes()
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start: start + 500]
-                found = [find(t, hash_of) for t in part["text"]]
+                found = [find(*row, hash_of) for row in zip(*(part[c] for c in columns))]
                 rows = part[["doc_id", "text_key"]].iloc[np.repeat(np.arange(len(part)), [len(f) for _, f in found])]
                 yield rows.assign(span=np.concatenate([s for s, _ in found]), first=np.concatenate([f for _, f in found]))
 
     return run
 
 
-def _without(text: str | None, removed) -> tuple[str | None, int, int]:
+def _without(text: str | None, removed: np.ndarray | None) -> tuple[str | None, int, int]:
+    """The text without its ``removed`` spans, its number of sentences and of those that lost words.
+
+    A span is given as its first word, shifted by 32 bits, and the word up to which its original stays.
+    """
     if text is None:
         return None, 0, 0
     parts = sentences(text)
     if removed is None:
         return text, len(parts), 0
-    gone = np.zeros(max(r["first"] for r in removed) + SPAN_WORDS, bool)
-    for span in removed:
-        # A span may overlap the original that it repeats, whose words stay.
-        gone[max(span["first"], span["kept"]): span["first"] + SPAN_WORDS] = True
+    first, kept_until = removed >> 32, removed & 0xFFFFFFFF
+    # A span may overlap the original that it repeats, whose words stay.
+    edges = np.zeros(int(first.max()) + SPAN_WORDS + 1, np.int64)
+    np.add.at(edges, np.maximum(first, kept_until), 1)
+    np.add.at(edges, first + SPAN_WORDS, -1)
+    gone = np.cumsum(edges[:-1]) > 0
     # What holds no word, such as a dash, goes or stays with the word before it.
     kept, at, drop, touched = [], 0, bool(gone[0]), 0
     for sentence in parts:
@@ -147,19 +152,24 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     kept = docs.drop("n_sentences", "n_removed")
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
     columns = "doc_id long, text_key long, span long, first int"
-    sparse = materialize(texts.mapInPandas(_spans_by(sparse_spans), columns), "sparse-spans")
+    anchored = materialize(texts.mapInPandas(_hashes_by(anchors, "text"), columns), "anchors")
+    several = anchored.groupBy("span").agg(F.count("*").alias("n")).where("n > 1").select("span")
+    # Written first: the join then has plain shuffles on both sides, and a very common anchor can be split.
+    sharing = anchored.join(materialize(several, "shared-anchors"), "span").groupBy(
+        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")
+    ).agg(F.collect_set("first").alias("shared"))
+    sharing = broadcast_if_small(materialize(sharing, "sharing-documents"), BROADCAST_DOCUMENTS)
+    same = texts["doc_id"].eqNullSafe(sharing["_doc_id"]) & (texts["text_key"] == sharing["_text_key"])
+    candidates = texts.join(sharing, same).select("doc_id", "text_key", "text", "shared")
+    found = materialize(candidates.mapInPandas(_hashes_by(spans, "text", "shared"), columns), "spans")
     place = F.struct("doc_id", "text_key", "first")
-    several = sparse.groupBy("span").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("span")
-    # Written first: the join then has plain shuffles on both sides, and a very common span can be split.
-    sharing = sparse.join(materialize(several, "shared-spans"), "span").select("doc_id", "text_key").distinct()
-    dense = match_rows(texts, sharing, "left_semi").mapInPandas(_spans_by(spans), columns)
-    found = materialize(dense, "dense-spans")
-    repeated = found.groupBy("span").agg(F.min(place).alias("original"), F.max(place).alias("latest"))
-    repeated = materialize(repeated.where(F.col("original") != F.col("latest")).select("span", "original"), "repeated-spans")
+    repeated = found.groupBy("span").agg(F.min(place).alias("original"), F.count("*").alias("n"))
+    repeated = materialize(repeated.where("n > 1").select("span", "original"), "repeated-spans")
     later = found.join(repeated, "span").where(~place.eqNullSafe(F.col("original")))
     same_text = F.col("doc_id").eqNullSafe(F.col("original.doc_id")) & (F.col("text_key") == F.col("original.text_key"))
     stays = F.when(same_text, F.col("original.first") + SPAN_WORDS).otherwise(F.lit(0))
-    removed = later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", stays.alias("kept"))).alias("_removed"))
+    span = F.shiftleft(F.col("first").cast("long"), 32) + stays
+    removed = later.groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("_removed"))
     removed = removed.withColumnsRenamed({"doc_id": "_repeating_id", "text_key": "_repeating_key"})
     same_row = kept["doc_id"].eqNullSafe(removed["_repeating_id"]) & (text_key(kept["text"]) == removed["_repeating_key"])
     joined = kept.join(removed, same_row, "left")

@@ -193,6 +193,29 @@ def test_every_long_shared_run_is_cut(spark):
         seen.update(runs)
 
 
+def test_every_repeated_span_is_cut_wherever_it_starts(spark):
+    """Against a plain search for each 25 words in a row that come earlier, in this text or another."""
+    rng = random.Random(21)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    texts = [words(rng.randint(20, 120)) for _ in range(40)]
+    for text in texts[10:]:
+        other = rng.choice(texts[:10])
+        start, at = rng.randint(0, max(0, len(other) - 30)), rng.randint(0, len(text))
+        text[at:at] = other[start: start + rng.randint(24, 40)]
+    docs = spark.createDataFrame([(i, " ".join(t), "s", 1) for i, t in enumerate(texts)], DOCS)
+    left = {r.doc_id: (r.text or "").split() for r in remove_repeated_passages(docs).collect()}
+    seen, cut = set(), 0
+    for i, text in enumerate(texts):
+        gone = set()
+        for a in range(len(text) - 24):
+            run = tuple(text[a: a + 25])
+            gone |= set(range(a, a + 25)) if run in seen else set()
+            seen.add(run)
+        assert left[i] == [w for n, w in enumerate(text) if n not in gone]
+        cut += bool(gone)
+    assert cut > 15
+
+
 def test_one_of_each_group(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(5, text), (3, text + " x"), (None, text), (3, "another one"), (7, "Another one!"), (8, None), (8, None), (9, ""), (None, None), (4, text)]
