@@ -4,22 +4,18 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridership.session import materialize, run_folder
+from ridership.schema import TRIP_COLUMNS
+from ridership.session import run_folder
 
 _MONTHLY = re.compile(r"trips_\d{4,}\.json")
 
 
-def trip_lines(trips: DataFrame) -> DataFrame:
-    """Each trip as a line of the feed: source_file, trip_oid and line.
-
-    A trip that lacks a field other than its rider code could not be read back
-    and is left out. The departure is written as its date; trips have no hour.
-    """
-    needed = ["start_station", "end_station", "trip_date", "travel_time_s", "age_range", "user_type"]
-    line = F.to_json(F.struct(
+def _line() -> Column:
+    """A trip as a line of the feed. The departure is written as its date; trips have no hour."""
+    return F.to_json(F.struct(
         F.struct(F.col("trip_oid").alias("$oid")).alias("_id"),
         "user_day_code",
         F.col("start_station").alias("idunplug_station"),
@@ -29,10 +25,6 @@ def trip_lines(trips: DataFrame) -> DataFrame:
         "user_type",
         F.struct(F.date_format("trip_date", "yyyy-MM-dd'T'00:00:00").alias("$date")).alias("unplug_hourTime"),
     ), {"ignoreNullFields": "false"})
-    month = F.date_format("trip_date", "yyyyMM")
-    return trips.dropna(subset=needed).select(
-        F.concat(F.lit("trips_"), month, F.lit(".json")).alias("source_file"), "trip_oid", line.alias("line")
-    )
 
 
 def export_trip_files(trips: DataFrame, folder: str) -> DataFrame:
@@ -40,12 +32,17 @@ def export_trip_files(trips: DataFrame, folder: str) -> DataFrame:
 
     Each month is written by a task of its own beside the folder and then put in
     place whole, so readers never see half a file. A rerun replaces the files;
-    a month that has no trips any more is left as an empty file.
+    a month that has no trips any more is left as an empty file. A trip that
+    lacks a field other than its rider code could not be read back and is left
+    out. Columns returned: source_file, trip_oid and line.
     """
     spark = trips.sparkSession
-    lines = materialize(trip_lines(trips), "exported-lines")
     written = run_folder(spark, "trip-files")
-    by_month = lines.select("source_file", "line").repartition("source_file")
+    needed = ["start_station", "end_station", "trip_date", "travel_time_s", "age_range", "user_type"]
+    name = F.concat(F.lit("trips_"), F.date_format("trip_date", "yyyyMM"), F.lit(".json"))
+    named = trips.dropna(subset=needed).select(*TRIP_COLUMNS, name.alias("source_file"))
+    # Trips are moved and sorted as columns; their text is several times as large.
+    by_month = named.repartition("source_file").sortWithinPartitions("source_file").select("source_file", _line().alias("value"))
     by_month.write.partitionBy("source_file").options(compression="none", maxRecordsPerFile=0).text(written)
 
     hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsparkSession.sessionState().newHadoopConf()
@@ -70,4 +67,6 @@ def export_trip_files(trips: DataFrame, folder: str) -> DataFrame:
         earlier.discard(name)
     for name in earlier:
         system.create(hadoop.Path(target, name), True).close()
-    return lines
+    lines = spark.read.schema("value string, source_file string").text(written)
+    trip_oid = F.from_json("value", "_id struct<`$oid`: string>").getField("_id").getField("$oid")
+    return lines.select("source_file", trip_oid.alias("trip_oid"), F.col("value").alias("line"))

@@ -47,3 +47,18 @@ def test_text_keeps_its_characters(spark):
     export_trip_files(trips, folder)
     assert os.listdir(local_path(folder)).count("trips_201903.json") == 1
     assert _read_back(spark, folder) == sorted(map(repr, trips.collect()))
+
+
+def test_text_is_written_once(spark):
+    """Only the monthly files hold the trips as text; no other copy of them is stored on the way."""
+    trips = spark.range(200).selectExpr(
+        "string(id) AS trip_oid", "'c' AS user_day_code", "1L AS start_station", "2L AS end_station",
+        "DATE'2019-01-31' + INT(id) AS trip_date", "60L AS travel_time_s", "1 AS age_range", "1 AS user_type")
+    folder = run_folder(spark, "test-export")
+    jobs = os.path.dirname(local_path(folder))
+    os.makedirs(jobs, exist_ok=True)
+    before = set(os.listdir(jobs))
+    lines = export_trip_files(trips, folder)
+    made = {name.rpartition("-")[0] for name in set(os.listdir(jobs)) - before}
+    assert made == {"test-export", "trip-files"}
+    assert sorted(int(r.trip_oid) for r in lines.collect()) == list(range(200))
