@@ -93,7 +93,7 @@ def spans(text: str, shared: np.ndarray, hash_of: Mapping[str, int]) -> tuple[np
 
 
 def _hashes_by(find: Callable, *columns: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """What ``find`` takes from the ``columns`` of each document, with the document's keys."""
+    """What ``find`` takes from the ``columns`` of each document, with the document's other columns."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hash_of = word_hashes()
@@ -101,12 +101,36 @@ def _hashes_by(find: Callable, *columns: str) -> Callable[[Iterator[pd.DataFrame
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start: start + 500]
                 found = [find(*row, hash_of) for row in zip(*(part[c] for c in columns))]
-                rows = part[["doc_id", "text_key"]].iloc[np.repeat(np.arange(len(part)), [len(f) for _, f in found])]
+                rows = part.drop(columns=list(columns)).iloc[np.repeat(np.arange(len(part)), [len(f) for _, f in found])]
                 yield rows.assign(span=np.concatenate([s for s, _ in found]), first=np.concatenate([f for _, f in found]))
 
     return run
 
 
+def _sharing_documents(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Documents with anchors that occur more than once, and the number of places kept for the words of each.
+
+    ``shared`` holds the first words of those anchors. Places count through the
+    documents by id and text; ``start`` is that of a document's first word.
+    """
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    columns = "doc_id long, text_key long, row long, span long, first int"
+    anchored = materialize(numbered.mapInPandas(_hashes_by(anchors, "text"), columns), "anchors")
+    several = anchored.groupBy("span").agg(F.count("*").alias("n")).where("n > 1").select("span")
+    # Written first: the join then has plain shuffles on both sides, and a very common anchor can be split.
+    shared = anchored.select("row", "span", "first").join(materialize(several, "shared-anchors"), "span")
+    # Dealt by document before they are collected: single numbers take less room than lists of one.
+    shared = shared.select("row", "first").repartition("row").groupBy("row").agg(F.collect_list("first").alias("shared"))
+    documents = anchored.groupBy("doc_id", "text_key").agg(F.min("row").alias("row"))
+    ordered = documents.join(shared, "row").drop("row").orderBy("doc_id", "text_key")
+    ordered = materialize(ordered.withColumn("number", F.monotonically_increasing_id()), "sharing-documents")
+    # The number of a row holds its partition above 33 bits and its place there below.
+    partition, row = F.shiftright("number", 33), F.col("number").bitwiseAND(F.lit((1 << 33) - 1))
+    rows, words = ordered.agg(F.max(row) + 1, F.max(F.array_max("shared")) + 1).first()
+    start = (partition * F.lit(rows or 1) + row) * F.lit(words or 1)
+    return ordered.select("doc_id", "text_key", "shared", start.cast("long").alias("start")), words or 1
+
+
 def _without(text: str | None, removed: np.ndarray | None) -> tuple[str | None, int, int]:
     """The text without its ``removed`` spans, its number of sentences and of those that lost words.
 
@@ -151,26 +175,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     kept = docs.drop("n_sentences", "n_removed")
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-    columns = "doc_id long, text_key long, span long, first int"
-    anchored = materialize(texts.mapInPandas(_hashes_by(anchors, "text"), columns), "anchors")
-    several = anchored.groupBy("span").agg(F.count("*").alias("n")).where("n > 1").select("span")
-    # Written first: the join then has plain shuffles on both sides, and a very common anchor can be split.
-    sharing = anchored.join(materialize(several, "shared-anchors"), "span").groupBy(
-        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")
-    ).agg(F.collect_set("first").alias("shared"))
-    sharing = broadcast_if_small(materialize(sharing, "sharing-documents"), BROADCAST_DOCUMENTS)
+    sharing, words = _sharing_documents(texts)
+    sharing = broadcast_if_small(sharing, BROADCAST_DOCUMENTS).withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
     same = texts["doc_id"].eqNullSafe(sharing["_doc_id"]) & (texts["text_key"] == sharing["_text_key"])
-    candidates = texts.join(sharing, same).select("doc_id", "text_key", "text", "shared")
-    found = materialize(candidates.mapInPandas(_hashes_by(spans, "text", "shared"), columns), "spans")
-    place = F.struct("doc_id", "text_key", "first")
-    repeated = found.groupBy("span").agg(F.min(place).alias("original"), F.count("*").alias("n"))
+    candidates = texts.join(sharing, same).select("start", "text", "shared")
+    found = candidates.mapInPandas(_hashes_by(spans, "text", "shared"), "start long, span long, first int")
+    found = materialize(found.select("span", (F.col("start") + F.col("first")).alias("place")), "spans")
+    repeated = found.groupBy("span").agg(F.min("place").alias("original"), F.count("*").alias("n"))
     repeated = materialize(repeated.where("n > 1").select("span", "original"), "repeated-spans")
-    later = found.join(repeated, "span").where(~place.eqNullSafe(F.col("original")))
-    same_text = F.col("doc_id").eqNullSafe(F.col("original.doc_id")) & (F.col("text_key") == F.col("original.text_key"))
-    stays = F.when(same_text, F.col("original.first") + SPAN_WORDS).otherwise(F.lit(0))
-    span = F.shiftleft(F.col("first").cast("long"), 32) + stays
-    removed = later.groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("_removed"))
-    removed = removed.withColumnsRenamed({"doc_id": "_repeating_id", "text_key": "_repeating_key"})
+    later = found.join(repeated, "span").where("place != original")
+    first = F.col("place") % words
+    start = F.col("place") - first
+    stays = F.when(F.col("original") >= start, F.col("original") - start + SPAN_WORDS).otherwise(F.lit(0))
+    removed = later.select(start.alias("start"), (F.shiftleft(first, 32) + stays).alias("span")).repartition("start")
+    removed = removed.groupBy("start").agg(F.collect_set("span").alias("_removed")).join(sharing, "start")
+    removed = removed.select(F.col("_doc_id").alias("_repeating_id"), F.col("_text_key").alias("_repeating_key"), "_removed")
     same_row = kept["doc_id"].eqNullSafe(removed["_repeating_id"]) & (text_key(kept["text"]) == removed["_repeating_key"])
     joined = kept.join(removed, same_row, "left")
 

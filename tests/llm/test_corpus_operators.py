@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridership.llm import jaccard, topk
 from ridership.llm.mixing import balance, land, mix_sources, source_targets
-from ridership.llm.passages import remove_repeated_passages, sentences
+from ridership.llm.passages import _sharing_documents, remove_repeated_passages, sentences
 from ridership.llm.warc import capture_inventory, parse_records, payload_digest, read_captures, write_warc
 from ridership.session import run_folder
 
@@ -216,6 +216,16 @@ def test_every_repeated_span_is_cut_wherever_it_starts(spark):
     assert cut > 15
 
 
+def test_places_count_through_the_documents_that_share_words(spark):
+    """One number tells a word's document and place, so little is moved per span."""
+    shared = " ".join(f"w{i}" for i in range(40))
+    rows = [(7, "x " + shared, 1), (None, shared, 2), (7, "x " + shared, 1), (2, shared + " y", 3), (7, shared, 4), (5, "own " * 9, 5)]
+    found, words = _sharing_documents(spark.createDataFrame(rows, "doc_id long, text string, text_key long"))
+    found = found.orderBy("start").collect()
+    assert [(r.doc_id, r.text_key) for r in found] == [(None, 2), (2, 3), (7, 1), (7, 4)]
+    assert all(a.start + max(a.shared) < a.start + words <= b.start for a, b in zip(found, found[1:]))
+
+
 def test_one_of_each_group(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(5, text), (3, text + " x"), (None, text), (3, "another one"), (7, "Another one!"), (8, None), (8, None), (9, ""), (None, None), (4, text)]
