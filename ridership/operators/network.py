@@ -108,30 +108,32 @@ def communities(trips: DataFrame) -> DataFrame:
     edges = route_edges(trips).where(F.col("src") != F.col("dst"))
     pairs = edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.sum("w").alias("w"))
     pairs = materialize(pairs, "community-pairs")
-    turned = lambda frame: frame.unionByName(frame.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
     total = float(pairs.agg(F.sum("w")).first()[0] or 1.0)
-    traffic = materialize(turned(pairs).groupBy("a").agg(F.sum("w").alias("t")), "community-traffic")
-    labels = traffic.select(F.col("a").alias("station"), F.col("a").alias("label"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("station"), "w")
+    stations = ends.groupBy("station").agg(F.sum("w").alias("t")).select("station", F.col("station").alias("label"), "t")
+    stations = materialize(stations, "community-labels")
+    gain = F.col("w") / total - F.col("t_low") * F.col("t_high") / (2 * total * total)
+    rank = F.max(F.struct("gain", (-F.col("low")).alias("low"), (-F.col("high")).alias("high"))).alias("m")
+    low, high = F.least("label_a", "label_b").alias("low"), F.greatest("label_a", "label_b").alias("high")
+    # There are many rounds on little data, so a round is one query and writes one table.
     while True:
-        gain = F.col("w") / total - F.col("t") * F.col("t_b") / (2 * total * total)
-        partners = turned(pairs).join(traffic, "a").join(traffic.select(F.col("a").alias("b"), F.col("t").alias("t_b")), "b")
-        best = partners.withColumn("gain", gain).where("gain > 0").groupBy("a").agg(
-            F.max(F.struct("gain", (-F.least("a", "b")).alias("low"), (-F.greatest("a", "b")).alias("high"))).alias("m")
-        ).select("a", (-F.col("m.low")).alias("low"), (-F.col("m.high")).alias("high"))
+        groups = stations.groupBy("label").agg(F.sum("t").alias("t"))
+        between = pairs.join(stations.selectExpr("station AS a", "label AS label_a"), "a").join(
+            stations.selectExpr("station AS b", "label AS label_b"), "b"
+        ).where("label_a != label_b").groupBy(low, high).agg(F.sum("w").alias("w"))
+        partners = between.join(groups.selectExpr("label AS low", "t AS t_low"), "low").join(
+            groups.selectExpr("label AS high", "t AS t_high"), "high"
+        ).select("low", "high", gain.alias("gain")).where("gain > 0")
+        best = partners.selectExpr("explode(array(low, high)) AS label", "*").groupBy("label").agg(rank)
         # Both partners chose the pair: it appears twice.
-        merges = best.groupBy("low", "high").agg(F.count("*").alias("n")).where("n = 2")
-        merges = materialize(merges.select(F.col("high").alias("old"), F.col("low").alias("new")), "community-merges")
-        if merges.isEmpty():
-            break
-        renamed = lambda frame, column: frame.join(merges, F.col(column) == F.col("old"), "left").withColumn(
-            column, F.coalesce("new", column)
-        ).drop("old", "new")
-        merged = renamed(renamed(pairs, "a"), "b").where("a != b")
-        pairs = materialize(
-            merged.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("w").alias("w")),
-            "community-pairs",
+        merges = best.groupBy("m.low", "m.high").agg(F.count("*").alias("n")).where("n = 2")
+        stations = materialize(
+            stations.join(merges.selectExpr("-high AS label", "-low AS new"), "label", "left").selectExpr(
+                "station", "coalesce(new, label) AS label", "t", "new IS NOT NULL AS merged"
+            ),
+            "community-labels",
         )
-        traffic = materialize(renamed(traffic, "a").groupBy("a").agg(F.sum("t").alias("t")), "community-traffic")
-        labels = materialize(renamed(labels, "label"), "community-labels")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    return labels.join(sizes, "label").select("station", F.col("label").alias("community"), "community_size")
+        if stations.where("merged").isEmpty():
+            break
+    sizes = stations.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
+    return stations.join(sizes, "label").select("station", F.col("label").alias("community"), "community_size")

@@ -7,9 +7,11 @@ import tempfile
 
 import pytest
 
+from ridership.operators import network
 from ridership.operators.districts import normalized_district
 from ridership.operators.network import communities
 from ridership.plans.report import usage_report
+from ridership.session import materialize
 from ridership.sources.feed import check_lines
 from ridership.sources.hidden import hidden_files, lines_of_split, read_hidden_lines
 from ridership.sources.lines import number_lines, read_trip_files
@@ -103,3 +105,12 @@ def test_communities_recover_planted_groups(spark):
     rows = communities(spark.createDataFrame(trips, "start_station long, end_station long")).collect()
     assert {r.station: r.community for r in rows} == {s: s // 4 * 4 for s in range(12)}
     assert {r.community_size for r in rows} == {4}
+
+
+def test_a_round_of_merges_writes_one_table(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(network, "materialize", lambda frame, name: written.append(name) or materialize(frame, name))
+    trips = spark.createDataFrame([(1, 2)] * 5 + [(3, 4)] * 5 + [(2, 3)], "start_station long, end_station long")
+    assert {(r.station, r.community, r.community_size) for r in communities(trips).collect()} == {(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)}
+    # The links, the stations, a round that merges and one that finds nothing left to merge.
+    assert len(written) == 4
