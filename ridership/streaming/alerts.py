@@ -1,7 +1,8 @@
 """Alerts for stations that stand without a bike, raised while rides arrive.
 
 Rides arrive in order of departure. One stateful step follows every bike and
-tells the stations when one comes to stand there or leaves. The next follows
+tells the stations when one comes to stand there or leaves. Bikes are followed in
+groups, since each call of a stateful step costs far more than a few rides. The next follows
 every station and raises the alert by a timer, so it needs no further ride there.
 Spark keeps both states in the checkpoint, so a restart goes on where it stopped.
 """
@@ -16,34 +17,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 EMPTY_MINUTES = 30
+BIKE_GROUPS = 512
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MINUTE = 60_000_000
+_RIDE = ["bike_id", "started", "ride_id", "end_station", "ended"]
+_TYPES = {"bike_id": "int64", "started": "int64", "ride_id": "int64", "end_station": "float64", "ended": "float64", "new": "bool"}
 
 
 class _Bikes(StatefulProcessor):
-    """Per bike: +1 where and when it comes to stand, -1 when its next ride takes it away."""
+    """Per group of bikes: +1 where and when one comes to stand, -1 when its next ride takes it away."""
 
     def init(self, handle) -> None:
-        self.last = handle.getValueState("last", "started long, ride_id long, station long, ended long")
+        self.last = handle.getValueState("last", ", ".join(f"{c} array<long>" for c in _RIDE))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        rides = pd.concat(list(rows)).sort_values(["started", "ride_id"])
-        started, ride_id, station, ended = self.last.get() or (None,) * 4
-        events = []
-        for ride in rides.itertuples():
-            if started is not None and (ride.started, ride.ride_id) <= (started, ride_id):
-                continue  # a repeated row, or one that another ride of the same moment follows
-            if station is not None:
-                # Taken before it was returned, it never stood there: both changes fall on one moment.
-                events.append((station, max(ride.started, ended), -1))
-            started, ride_id, station, ended = int(ride.started), int(ride.ride_id), None, None
-            if pd.notna(ride.end_station) and pd.notna(ride.ended):
-                station, ended = int(ride.end_station), max(int(ride.ended), started)
-                events.append((station, ended, 1))
-        self.last.update((started, ride_id, station, ended))
-        frame = pd.DataFrame(events, columns=["station", "micros", "change"], dtype="int64")
+        last = pd.DataFrame(dict(zip(_RIDE, self.last.get() or [[]] * len(_RIDE)))).assign(new=False)
+        rides = pd.concat([last.astype(_TYPES), *(batch[_RIDE].assign(new=True).astype(_TYPES) for batch in rows)])
+        rides = rides.sort_values(["bike_id", "started", "ride_id", "new"], ignore_index=True)
+        # What sorts before a bike's last known ride is a repeated row, or one that another ride of the same moment follows.
+        known = (~rides["new"]).groupby(rides["bike_id"])
+        rides = rides[(known.cumsum() > 0) | ~known.transform("any")].drop_duplicates(["bike_id", "started", "ride_id"])
+        stands = rides["end_station"].notna() & rides["ended"].notna()
+        rides["end_station"] = rides["end_station"].where(stands)
+        rides["ended"] = rides[["ended", "started"]].max(axis=1).where(stands)
+
+        before = rides[["end_station", "ended"]].shift().where(rides["bike_id"] == rides["bike_id"].shift())
+        # Taken before it was returned, it never stood there: both changes fall on one moment.
+        taken = pd.DataFrame({"station": before["end_station"], "micros": before["ended"].clip(lower=rides["started"]), "change": -1})
+        returned = pd.DataFrame({"station": rides["end_station"], "micros": rides["ended"], "change": 1})[rides["new"]]
+        frame = pd.concat([taken, returned]).dropna().astype("int64")
+
+        last = rides.drop_duplicates("bike_id", keep="last")
+        self.last.update(tuple([None if pd.isna(x) else int(x) for x in last[c]] for c in _RIDE))
         yield frame.assign(at=pd.to_datetime(frame["micros"], unit="us", utc=True))
 
     def close(self) -> None:
@@ -115,8 +122,9 @@ def empty_station_alerts(rides: DataFrame, minutes: int = EMPTY_MINUTES) -> Data
     known = known.withWatermark("started_at", "1 millisecond").select(
         "bike_id", "ride_id", "end_station", "started_at",
         F.unix_micros("started_at").alias("started"), F.unix_micros("ended_at").alias("ended"),
+        F.pmod(F.xxhash64("bike_id"), F.lit(BIKE_GROUPS)).alias("bikes"),
     )
-    changes = known.groupBy("bike_id").transformWithStateInPandas(
+    changes = known.groupBy("bikes").transformWithStateInPandas(
         _Bikes(), "station long, micros long, change long, at timestamp", "append", "eventTime", eventTimeColumnName="at"
     )
     alerts = changes.groupBy("station").transformWithStateInPandas(

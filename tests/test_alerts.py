@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from ridership.session import run_folder
-from ridership.streaming.alerts import start_empty_station_alerts
+from ridership.streaming.alerts import BIKE_GROUPS, start_empty_station_alerts
 from ridership.streaming.stock import RIDE_SCHEMA, ride_stream
 
 START = dt.datetime(2021, 3, 27, 22)  # the clocks change in the night that follows
@@ -82,3 +82,18 @@ def test_an_alert_needs_no_further_ride_at_its_station(spark):
     first = [(1, 1, 5, 10, at(0), at(10)), (2, 1, 10, 20, at(20), at(25))]
     # Station 10 is empty from minute 20; a bike that leaves elsewhere at minute 50 shows that the time is up.
     assert _streamed_alerts(spark, [first, [(3, 2, 7, 10, at(49), at(50))], [(4, 3, 7, 8, at(50), at(70))]]) == {(10, at(20), at(50))}
+
+
+def test_many_bikes_share_their_state(spark):
+    # Made-up rides of 1,500 bikes, two each.
+    rides = [
+        (n, n % 1_500, 1, n % 7 + 1, START + dt.timedelta(seconds=5 * n), START + dt.timedelta(seconds=5 * n + 60))
+        for n in range(3_000)
+    ]
+    folder, path = run_folder(spark, "test-many-bikes"), run_folder(spark, "test-many-bikes-alerts")
+    spark.createDataFrame(rides, RIDE_SCHEMA).coalesce(1).write.parquet(folder)
+    stream = start_empty_station_alerts(ride_stream(spark, folder), path, available_now=True)
+    stream.awaitTermination()
+    kept = [step.numRowsTotal for progress in stream.recentProgress for step in progress.stateOperators]
+    assert kept and max(kept) <= BIKE_GROUPS
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == _plain_alerts(rides)
