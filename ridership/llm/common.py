@@ -51,10 +51,11 @@ def match_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 class Remembered(dict):
     """Results of a function by word; frequent words are computed once. Starts over when large.
 
+    Most words of a corpus are rare and never met again, so a small table serves as well as a large one.
     Make one for each run of a task: Python workers live on, and so would what a module holds.
     """
 
-    def __init__(self, function: Callable, most: int = 200_000):
+    def __init__(self, function: Callable, most: int = 20_000):
         super().__init__()
         self.function, self.most = function, most
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridership.llm import jaccard, topk
+from ridership.llm.common import Remembered
 from ridership.llm.mixing import balance, land, mix_sources, source_targets
 from ridership.llm.passages import _sharing_documents, remove_repeated_passages, sentences
 from ridership.llm.warc import capture_inventory, parse_records, payload_digest, read_captures, write_warc
@@ -238,3 +239,9 @@ def test_one_of_each_group(spark):
 def test_sentences_join_to_the_text():
     for text in ("One. Two!\n\nThree", "no end " * 100, "\n\n", " . ? ", "A.B. c"):
         assert "".join(sentences(text)) == text
+
+
+def test_remembered_words_stay_few():
+    lengths = Remembered(len)
+    assert all(lengths["a" * (n % 7) + str(n)] == n % 7 + len(str(n)) for n in range(50_000))
+    assert len(lengths) <= 20_000
